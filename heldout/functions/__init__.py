@@ -5,8 +5,10 @@ from heldout.functions.fields import (
     is_blank_line,
     parse_digits_long,
     parse_signed_long,
-    split_fields,
-    split_tokens,
+    field,
+    gram_of,
+    gram_word,
+    has_three_words,
 )
 from heldout.functions.folds import fold_of
 
@@ -17,7 +19,9 @@ __all__ = [
     "is_blank_line",
     "parse_digits_long",
     "parse_signed_long",
-    "split_fields",
-    "split_tokens",
+    "field",
+    "gram_of",
+    "gram_word",
+    "has_three_words",
     "fold_of",
 ]

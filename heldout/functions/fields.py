@@ -13,18 +13,42 @@ DIGITS = "\\A[0-9]+\\z"
 BLANK_LINE = "\\A\\t*\\z"
 
 
-def split_fields(line: Column) -> Column:
-    """Split a line at every tab, keeping empty fields (trailing ones included)."""
-    return F.split(line, "\t", -1)
+def _has_at_least(text: Column, sep: str, count: int) -> Column:
+    """True when ``text`` contains ``sep`` at least ``count`` times (byte-level, no regex)."""
+    if count <= 0:
+        return F.lit(True)
+    return F.octet_length(F.substring_index(text, sep, count)) < F.octet_length(text)
 
 
-def split_tokens(gram: Column) -> Column:
-    """Split a gram into words the way the corpus job does.
+def field(line: Column, n: int) -> Column:
+    """The n-th (1-based) tab-separated field of a line, or null when the line has fewer.
 
-    Trailing U+0020 spaces are removed first and nothing else; then the gram is
-    split at every single space, so a doubled or leading space yields an empty word.
+    Cuts the line at tabs on its bytes, without regular expressions or arrays.
     """
-    return F.split(F.rtrim(gram), " ", -1)
+    value = F.substring_index(line, "\t", 1) if n == 1 else F.substring_index(F.substring_index(line, "\t", n), "\t", -1)
+    return F.when(_has_at_least(line, "\t", n - 1), value)
+
+
+def gram_of(line: Column) -> Column:
+    """The text before the first tab (the whole line without one)."""
+    return F.substring_index(line, "\t", 1)
+
+
+def has_three_words(gram: Column) -> Column:
+    """True when the gram is exactly three words: trailing U+0020 spaces are dropped,
+    then the gram must hold exactly two spaces (words between them may be empty)."""
+    trimmed = F.rtrim(gram)
+    return _has_at_least(trimmed, " ", 2) & ~_has_at_least(trimmed, " ", 3)
+
+
+def gram_word(gram: Column, i: int) -> Column:
+    """The i-th (1-based) of the three words of a three-word gram."""
+    trimmed = F.rtrim(gram)
+    if i == 1:
+        return F.substring_index(trimmed, " ", 1)
+    if i == 2:
+        return F.substring_index(F.substring_index(trimmed, " ", 2), " ", -1)
+    return F.substring_index(trimmed, " ", -1)
 
 
 def parse_signed_long(text: Column) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heldout.functions.alphabets import HEBREW, words_only_letters
-from heldout.functions.fields import is_blank_line, parse_signed_long, split_fields, split_tokens
+from heldout.functions.alphabets import HEBREW, only_letters
+from heldout.functions.fields import field, gram_of, gram_word, has_three_words, is_blank_line, parse_signed_long
 
 # Outcome of cleaning a raw line, in the order the rules are applied.
 REASONS = ("blank", "arity", "alphabet", "bad_count", "kept")
@@ -30,12 +30,11 @@ def load_ngram_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     followed by ASCII digits that fit in 64 bits. Later fields are ignored.
     """
     line = F.col(line_col)
-    fields = split_fields(line)
     return lines.where(~is_blank_line(line)).withColumns(
         {
-            "ngram": F.get(fields, 0),
-            "unit": F.get(fields, 1),
-            "occurrences": parse_signed_long(F.get(fields, 2)),
+            "ngram": gram_of(line),
+            "unit": field(line, 2),
+            "occurrences": parse_signed_long(field(line, 3)),
         }
     )
 
@@ -44,20 +43,18 @@ def filter_arity(records: DataFrame) -> DataFrame:
     """Keep records whose gram is exactly three words, and split it into ``w1, w2, w3``.
 
     Trailing spaces are dropped and the gram is split at every single space, so words
-    may be empty. Other white space is part of a word.
+    may be empty. Other white space is part of a word. Counting spaces and cutting
+    at them works on the bytes, without regular expressions or arrays.
     """
-    tokens = split_tokens(F.col("ngram"))
-    return (
-        records.withColumn("_tokens", tokens)
-        .where(F.size("_tokens") == 3)
-        .withColumns({w: F.get(F.col("_tokens"), i) for i, w in enumerate(GRAM_COLUMNS)})
-        .drop("_tokens")
+    gram = F.col("ngram")
+    return records.where(has_three_words(gram)).withColumns(
+        {w: gram_word(gram, i + 1) for i, w in enumerate(GRAM_COLUMNS)}
     )
 
 
 def filter_alphabet(trigrams: DataFrame, alphabet: str = HEBREW) -> DataFrame:
     """Keep trigrams whose words use only ``alphabet``; rows with a null count are kept."""
-    return trigrams.where(words_only_letters(F.col("w1"), F.col("w2"), F.col("w3"), alphabet))
+    return trigrams.where(only_letters(F.concat("w1", "w2", "w3"), alphabet))
 
 
 def clean_records(lines: DataFrame, alphabet: str = HEBREW, line_col: str = "line") -> DataFrame:
@@ -70,28 +67,31 @@ def malformed_lines(lines: DataFrame, alphabet: str = HEBREW, line_col: str = "l
     """Raw rows whose gram passes both filters but whose count cannot be read.
 
     Returns the input rows unchanged (all input columns, nothing added), repeats kept.
+    The unreadable-count test comes first: it rejects almost every line with one
+    regular expression, so the gram is split and checked only for the few left.
     """
-    passed = filter_alphabet(filter_arity(load_ngram_records(lines, line_col)), alphabet)
-    return passed.where(F.col("occurrences").isNull()).select(*lines.columns)
+    line = F.col(line_col)
+    unreadable = lines.where(~is_blank_line(line) & readable_count(line).isNull())
+    passed = filter_alphabet(filter_arity(load_ngram_records(unreadable, line_col)), alphabet)
+    return passed.select(*lines.columns)
 
 
 def rejection_reason(line: Column, alphabet: str = HEBREW) -> Column:
     """The first cleaning rule a raw line fails, or ``'kept'``."""
-    fields = split_fields(line)
-    tokens = split_tokens(F.get(fields, 0))
-    words_ok = words_only_letters(F.get(tokens, 0), F.get(tokens, 1), F.get(tokens, 2), alphabet)
+    gram = gram_of(line)
+    words = F.concat(*[gram_word(gram, i) for i in (1, 2, 3)])
     return (
         F.when(is_blank_line(line), F.lit("blank"))
-        .when(F.size(tokens) != 3, F.lit("arity"))
-        .when(~words_ok, F.lit("alphabet"))
-        .when(parse_signed_long(F.get(fields, 2)).isNull(), F.lit("bad_count"))
+        .when(~has_three_words(gram), F.lit("arity"))
+        .when(~only_letters(words, alphabet), F.lit("alphabet"))
+        .when(readable_count(line).isNull(), F.lit("bad_count"))
         .otherwise(F.lit("kept"))
     )
 
 
 def readable_count(line: Column) -> Column:
     """The count field of a raw line when it can be read, else null."""
-    return parse_signed_long(F.get(split_fields(line), 2))
+    return parse_signed_long(field(line, 3))
 
 
 def classify_lines(lines: DataFrame, alphabet: str = HEBREW, line_col: str = "line") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import UNICODE_LETTERS, words_only_letters
 from heldout.functions.folds import fold_of
+from heldout.workspace import spread_small_input
 
 # Maximal runs of characters other than space, tab, carriage return and line feed.
 TOKEN = "[^ \\t\\r\\n]+"
@@ -24,10 +25,9 @@ TOKEN = "[^ \\t\\r\\n]+"
 def document_trigrams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per trigram position: ``unit`` (the document id in decimal), ``w1, w2, w3``."""
     tokens = F.regexp_extract_all(F.col(text_col), F.lit(TOKEN), 0)
-    with_tokens = docs.select(F.col(id_col).cast("string").alias("unit"), tokens.alias("_t")).where(
-        F.size("_t") >= 3
-    )
-    n = F.size("_t") - 2
+    with_tokens = docs.select(F.col(id_col).cast("string").alias("unit"), tokens.alias("_t"))
+    # Windows start at tokens 1 .. size - 2; texts of fewer than three tokens give none.
+    n = F.greatest(F.size("_t") - 2, F.lit(0))
     windows = F.arrays_zip(
         F.slice("_t", 1, n).alias("w1"), F.slice("_t", 2, n).alias("w2"), F.slice("_t", 3, n).alias("w3")
     )
@@ -51,7 +51,7 @@ def folded_document_positions(
     record lands in the record's fold. Summing positions per trigram and fold thus
     equals summing per-document records, without first grouping by document.
     """
-    positions = document_trigrams(docs, id_col, text_col)
+    positions = document_trigrams(spread_small_input(docs), id_col, text_col)
     kept = positions.where(words_only_letters(F.col("w1"), F.col("w2"), F.col("w3"), alphabet))
     return kept.select(
         "w1",
