@@ -5,7 +5,8 @@ top-k operators therefore rank with ``row_number() <= k``, which Spark turns int
 partial ``WindowGroupLimit`` before the shuffle: every map task keeps at most k rows
 per pair, so the hot pair reaches its reducer as k rows per map task, never as its
 whole continuation list. Lookups join requests to those top-k rows (bounded per
-pair), never to the raw model.
+pair), never to the raw model. For a k beyond Spark's pre-shuffle limit, ranks are
+derived from a distributed global sort (``rank_by_position``) instead.
 """
 
 from __future__ import annotations
@@ -35,13 +36,24 @@ def rank_within_pair():
     return F.row_number().over(Window.partitionBy(*PAIR).orderBy(*continuation_order())).cast("bigint")
 
 
-def top_next_words(model: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The k best continuations of every word pair, with ``rank`` 1..k (no shared ranks)."""
-    return (
-        model.select(*GRAM, "prob")
-        .withColumn("rank", rank_within_pair())
-        .where(F.col("rank") <= F.lit(int(k)))
-    )
+def window_limit_threshold(spark) -> int:
+    """Largest k for which Spark limits each pair's rows before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+
+
+def top_next_words(model: DataFrame, k: int = DEFAULT_K, work: str | None = None) -> DataFrame:
+    """The k best continuations of every word pair, with ``rank`` 1..k (no shared ranks).
+
+    Up to Spark's window-group-limit threshold the ranking window keeps at most k
+    rows per pair in every map task before the shuffle. For a larger k (given a
+    ``work`` folder) ranks come from the distributed global sort instead, so no
+    pair's full continuation list is ever ranked inside one task.
+    """
+    if work is not None and int(k) > window_limit_threshold(model.sparkSession):
+        ranked = rank_by_position(model, work)
+    else:
+        ranked = model.select(*GRAM, "prob").withColumn("rank", rank_within_pair())
+    return ranked.where(F.col("rank") <= F.lit(int(k)))
 
 
 def requested_pairs(contexts: DataFrame) -> DataFrame:
@@ -65,11 +77,11 @@ def predict_next_words(model: DataFrame, contexts: DataFrame, k: int = DEFAULT_K
     pairs = requested_pairs(contexts)
     if work is not None:
         model = restrict_to_pairs(model, pairs, f"{work}/requested_pairs")
-    ranked = top_next_words(model, k)
+    ranked = top_next_words(model, k, work)
     return ranked.join(pairs, PAIR, "left_semi").select(*GRAM, "prob", "rank")
 
 
-def request_limit(requests: DataFrame, default_k: int = DEFAULT_K):
+def request_limit(default_k: int = DEFAULT_K):
     """Each request's own k (null means ``default_k``)."""
     return F.coalesce(F.col("k"), F.lit(int(default_k)))
 
@@ -77,25 +89,26 @@ def request_limit(requests: DataFrame, default_k: int = DEFAULT_K):
 def answer_requests(model: DataFrame, requests: DataFrame, work: str, default_k: int = DEFAULT_K) -> DataFrame:
     """Ranks 1..k of the requested pair for every request, each with its own k.
 
-    The largest k asked for bounds how many ranked rows per pair are kept; requests
-    then join those few rows per pair. Requests are reduced to distinct (pair, k)
-    before the join and expanded back afterwards, both keyed by request fields, so
-    a pair asked about very often does not multiply join work.
+    The largest k asked for bounds how many ranked rows per pair are kept. The
+    answers are first computed once per distinct (pair, k) and written; requests
+    then pick them up through a broadcast join (size checked), so a pair asked
+    about very often is never gathered into one task.
     """
     spark = requests.sparkSession
     asked = requests.where(F.col("w1").isNotNull() & F.col("w2").isNotNull()).withColumn(
-        "_k", request_limit(requests, default_k)
+        "_k", request_limit(default_k)
     ).where(F.col("_k") > 0)
     asked = materialize(asked.select("request_id", *PAIR, "_k"), f"{work}/requests")
     max_k = asked.agg(F.max("_k")).first()[0]
     if max_k is None:
         return spark.createDataFrame([], "request_id bigint, rank bigint, w3 string, prob double")
     pairs = asked.select(*PAIR).distinct()
-    ranked = top_next_words(restrict_to_pairs(model, pairs, f"{work}/pairs"), int(max_k))
+    ranked = top_next_words(restrict_to_pairs(model, pairs, f"{work}/pairs"), int(max_k), f"{work}/ranking")
     ranked = materialize(ranked, f"{work}/ranked")
     wanted = asked.select(*PAIR, "_k").distinct()
     answers = ranked.join(checked_broadcast(materialize(wanted, f"{work}/wanted")), PAIR).where(F.col("rank") <= F.col("_k"))
-    return asked.join(answers, PAIR + ["_k"]).select("request_id", "rank", "w3", "prob")
+    answers = materialize(answers, f"{work}/answers")
+    return asked.join(checked_broadcast(answers), PAIR + ["_k"]).select("request_id", "rank", "w3", "prob")
 
 
 def unanswered_requests(model: DataFrame, requests: DataFrame, work: str, default_k: int = DEFAULT_K) -> DataFrame:
@@ -116,8 +129,8 @@ def unanswered_requests(model: DataFrame, requests: DataFrame, work: str, defaul
     return tagged.select("request_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def order_model(model: DataFrame, work: str) -> DataFrame:
-    """Every model row with ``position``, its 1-based place in the published order.
+def _numbered(model: DataFrame, work: str) -> DataFrame:
+    """Model rows in published order with ``_part`` (sorted partition) and ``position``.
 
     A range-partitioned parallel sort orders the rows; each sorted partition numbers
     its rows with ``monotonically_increasing_id`` (partition index in the high bits,
@@ -125,10 +138,7 @@ def order_model(model: DataFrame, work: str) -> DataFrame:
     fixed. The rows per partition form a table as small as the number of partitions;
     its running sum gives each partition's offset.
     """
-    spark = model.sparkSession
-    numbered = model.select(*GRAM, "prob").orderBy(*model_order()).withColumn(
-        "_id", F.monotonically_increasing_id()
-    )
+    numbered = model.select(*GRAM, "prob").orderBy(*model_order()).withColumn("_id", F.monotonically_increasing_id())
     numbered = materialize(numbered, f"{work}/sorted")
     part = F.shiftright(F.col("_id"), 33)
     sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
@@ -143,7 +153,40 @@ def order_model(model: DataFrame, work: str) -> DataFrame:
     return (
         numbered.withColumn("_part", part)
         .join(checked_broadcast(offsets), "_part")
-        .select((F.col("_offset") + local + 1).cast("bigint").alias("position"), *GRAM, "prob")
+        .select("_part", (F.col("_offset") + local + 1).cast("bigint").alias("position"), *GRAM, "prob")
+    )
+
+
+def order_model(model: DataFrame, work: str) -> DataFrame:
+    """Every model row with ``position``, its 1-based place in the published order."""
+    return _numbered(model, work).select("position", *GRAM, "prob")
+
+
+def rank_by_position(model: DataFrame, work: str) -> DataFrame:
+    """Every model row with its ``rank`` within its word pair, exact for groups of any size.
+
+    Ranks come from the global order: rank = position - (first position of the pair)
+    + 1. A pair's first position is found per sorted partition (groups keyed by
+    partition and pair, so a hot pair is split across partitions); only pairs that
+    run across a partition boundary, at most two per partition, need the minimum
+    over partitions, and that table is broadcast.
+    """
+    rows = _numbered(model, work)
+    local = materialize(
+        rows.groupBy("_part", *PAIR).agg(F.min("position").alias("_local_start")), f"{work}/local_starts"
+    )
+    spanning = materialize(
+        local.groupBy(*PAIR)
+        .agg(F.count(F.lit(1)).alias("_parts"), F.min("_local_start").alias("_start"))
+        .where(F.col("_parts") > 1)
+        .select(*PAIR, "_start"),
+        f"{work}/spanning_starts",
+    )
+    start = F.coalesce(F.col("_start"), F.col("_local_start"))
+    return (
+        rows.join(local, ["_part", *PAIR])
+        .join(checked_broadcast(spanning), PAIR, "left")
+        .select(*GRAM, "prob", (F.col("position") - start + 1).cast("bigint").alias("rank"))
     )
 
 

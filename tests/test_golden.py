@@ -114,3 +114,9 @@ def test_swapping_fold_labels_keeps_scores(spark, folded, golden):
 def test_partitioning_does_not_change_counts(spark, folded, golden, partitions):
     counts = counting.count_by_fold(folded.repartition(partitions))
     assert sorted(tuple(r) for r in counts.collect()) == sorted(tuple(r) for r in golden.counts.collect())
+
+
+def test_ranks_by_position_equal_window_ranks(spark, golden):
+    window = {tuple(r)[:3]: r.rank for r in ranking.top_next_words(golden.model, 10).collect()}
+    by_position = ranking.rank_by_position(golden.model.repartition(3), run_folder(spark, "golden-rank"))
+    assert {tuple(r)[:3]: r.rank for r in by_position.collect()} == window

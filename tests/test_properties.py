@@ -75,3 +75,16 @@ def test_fail_policy_raises_on_malformed(spark, small_tables):
         pytest.skip("no malformed lines in these tables")
     with pytest.raises(plan.MalformedCountsError):
         plan.count_corpus_lines(lines, run_folder(spark, "fail"), on_malformed="fail")
+
+
+def test_large_k_ranking_equals_window_ranking(spark, corpus_build):
+    from heldout.operators import ranking
+
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "3")
+    try:
+        big = ranking.top_next_words(corpus_build.model, 5, run_folder(spark, "large-k"))
+        got = sorted(tuple(r) for r in big.collect())
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    expected = sorted(tuple(r) for r in ranking.top_next_words(corpus_build.model, 5).collect())
+    assert got == expected
