@@ -43,16 +43,24 @@ def class_stats(counts: DataFrame) -> DataFrame:
 
 def total_from_stats(stats: DataFrame) -> int:
     """N from the class table: the t_r of both folds add up to all occurrences."""
-    row = stats.agg(F.coalesce(F.sum("t_r"), F.lit(0)).cast("bigint").alias("n")).first()
-    return int(row["n"])
+    return class_summary(stats)[0]
 
 
-def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def class_summary(stats: DataFrame) -> tuple[int, int]:
+    """N and the larger fold's number of classes, from one pass over the class table."""
+    rows = stats.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"), F.sum("t_r").alias("t")).collect()
+    n = sum(int(r["t"] or 0) for r in rows)
+    return n, max((int(r["rows"]) for r in rows), default=0)
+
+
+def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """``small`` with a broadcast hint if it has at most ``limit`` rows, else unchanged.
 
-    ``small`` should be materialised (a written table) so that counting it is cheap.
+    ``rows`` is the row count when already known; otherwise ``small`` is counted, so
+    it should be materialised (a written table) to make that cheap.
     """
-    return F.broadcast(small) if small.count() <= limit else small
+    size = small.count() if rows is None else rows
+    return F.broadcast(small) if size <= limit else small
 
 
 def join_class_stats(by_fold: DataFrame, stats: DataFrame) -> DataFrame:
@@ -68,18 +76,23 @@ def pool_fold_stats(joined: DataFrame) -> DataFrame:
     )
 
 
-def pool_counts(counts: DataFrame, stats: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def pool_counts(
+    counts: DataFrame, stats: DataFrame, keep: list[str] | None = None, class_rows: int | None = None
+) -> DataFrame:
     """Pooled statistics straight from counts, without unpivoting or regrouping.
 
     Joins each trigram to fold 0's class of r0 and fold 1's class of r1 and adds the
     two: the same numbers as join + pool, but map-side only (two broadcast hash
-    joins), saving a full shuffle of twice the counts.
+    joins), saving a full shuffle of twice the counts. ``class_rows`` is the larger
+    fold's class count when known (see ``class_summary``).
     """
     s0 = checked_broadcast(
-        stats.where(F.col("fold") == 0).select(F.col("r").alias("r0"), F.col("n_r").alias("_n0"), F.col("t_r").alias("_t0"))
+        stats.where(F.col("fold") == 0).select(F.col("r").alias("r0"), F.col("n_r").alias("_n0"), F.col("t_r").alias("_t0")),
+        rows=class_rows,
     )
     s1 = checked_broadcast(
-        stats.where(F.col("fold") == 1).select(F.col("r").alias("r1"), F.col("n_r").alias("_n1"), F.col("t_r").alias("_t1"))
+        stats.where(F.col("fold") == 1).select(F.col("r").alias("r1"), F.col("n_r").alias("_n1"), F.col("t_r").alias("_t1")),
+        rows=class_rows,
     )
     extra = list(keep or [])
     return (
@@ -117,9 +130,9 @@ def score_trigrams(pooled_with_n: DataFrame) -> DataFrame:
     )
 
 
-def score_counts(counts: DataFrame, stats: DataFrame, n: int) -> DataFrame:
+def score_counts(counts: DataFrame, stats: DataFrame, n: int, class_rows: int | None = None) -> DataFrame:
     """The model (w1, w2, w3, prob) from counts, their class table and N."""
-    pooled = pool_counts(counts, stats)
+    pooled = pool_counts(counts, stats, class_rows=class_rows)
     return score_trigrams(attach_corpus_total(pooled, n))
 
 

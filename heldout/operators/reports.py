@@ -26,7 +26,7 @@ def _volume(stage: str, lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def stage_volume_report(counts: DataFrame, stats: DataFrame, n: int) -> DataFrame:
+def stage_volume_report(counts: DataFrame, stats: DataFrame, n: int, class_rows: int | None = None) -> DataFrame:
     """Rows and UTF-8 bytes of each stage in its text layout: counts, stats, joined, pooled, total.
 
     The counts, joined (two lines per trigram) and pooled layouts are measured in
@@ -36,10 +36,12 @@ def stage_volume_report(counts: DataFrame, stats: DataFrame, n: int) -> DataFram
     spark = counts.sparkSession
     words = [F.col(w) for w in GRAM]
     s0 = checked_broadcast(
-        stats.where(F.col("fold") == 0).select(F.col("r").alias("r0"), F.col("n_r").alias("_n0"), F.col("t_r").alias("_t0"))
+        stats.where(F.col("fold") == 0).select(F.col("r").alias("r0"), F.col("n_r").alias("_n0"), F.col("t_r").alias("_t0")),
+        rows=class_rows,
     )
     s1 = checked_broadcast(
-        stats.where(F.col("fold") == 1).select(F.col("r").alias("r1"), F.col("n_r").alias("_n1"), F.col("t_r").alias("_t1"))
+        stats.where(F.col("fold") == 1).select(F.col("r").alias("r1"), F.col("n_r").alias("_n1"), F.col("t_r").alias("_t1")),
+        rows=class_rows,
     )
     per_gram = counts.join(s0, "r0").join(s1, "r1")
     sizes = per_gram.agg(

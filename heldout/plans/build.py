@@ -29,8 +29,8 @@ from heldout.operators.estimation import (
     class_stats,
     join_class_stats,
     pool_counts,
+    class_summary,
     score_counts,
-    total_from_stats,
     unpivot_folds,
 )
 from heldout.sources.stage_text import (
@@ -59,11 +59,12 @@ class CorpusBuild:
     counts: DataFrame
     stats: DataFrame
     n: int
+    class_rows: int | None = None
     written: dict = field(default_factory=dict)
 
     @property
     def pooled(self) -> DataFrame:
-        return pool_counts(self.counts, self.stats)
+        return pool_counts(self.counts, self.stats, class_rows=self.class_rows)
 
     @property
     def joined(self) -> DataFrame:
@@ -71,7 +72,7 @@ class CorpusBuild:
 
     @property
     def model(self) -> DataFrame:
-        return score_counts(self.counts, self.stats, self.n)
+        return score_counts(self.counts, self.stats, self.n, self.class_rows)
 
 
 def handle_malformed(bad: DataFrame, path: str, policy: str) -> str | None:
@@ -91,7 +92,8 @@ def counts_and_stats(counts: DataFrame, folder: str, written: dict | None = None
     """Write a counts table once, derive and write its class table, and read N from it."""
     counts = materialize(counts, f"{folder}/counts")
     stats = materialize(class_stats(counts), f"{folder}/stats")
-    return CorpusBuild(folder, counts, stats, total_from_stats(stats), dict(written or {}))
+    n, class_rows = class_summary(stats)
+    return CorpusBuild(folder, counts, stats, n, class_rows, dict(written or {}))
 
 
 def count_corpus_lines(

@@ -227,7 +227,7 @@ def model_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_volume_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     build = corpus_counts(spark, tables_dir, "volumes")
-    return reports.stage_volume_report(build.counts, build.stats, build.n)
+    return reports.stage_volume_report(build.counts, build.stats, build.n, build.class_rows)
 
 
 # ---------------------------------------------------------------- lookups
