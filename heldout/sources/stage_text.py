@@ -266,3 +266,45 @@ def union_stage_tables(spark: SparkSession, paths: list[str]) -> DataFrame:
         key.alias("rec_key"),
         value.alias("rec_value"),
     )
+
+
+# ---------------------------------------------------------------- by stage name
+
+STAGE_READERS = {
+    "counts": read_counts_text,
+    "stats": read_stats_text,
+    "joined": read_joined_text,
+    "pooled": read_pooled_text,
+    "model": read_model_text,
+    "total": read_total_file,
+}
+
+STAGE_LINES = {
+    "counts": counts_lines,
+    "stats": stats_lines,
+    "joined": joined_lines,
+    "pooled": pooled_lines,
+    "model": model_lines,
+}
+
+
+def scan_stage_table(spark: SparkSession, path, table: str) -> DataFrame:
+    """Read a saved stage (``counts``, ``stats``, ``joined``, ``pooled``, ``model`` or
+    ``total``) from its text layout into typed columns."""
+    if table not in STAGE_READERS:
+        raise ValueError(f"unknown stage {table!r}; expected one of {sorted(STAGE_READERS)}")
+    return STAGE_READERS[table](spark, path)
+
+
+def write_stage_table(df: DataFrame, path: str, table: str, fmt: str = "text") -> None:
+    """Save a stage table in its text layout (``fmt='text'``) or as Parquet (``fmt='parquet'``).
+
+    Text lets a later run, or another tool, start from this stage; Parquet is the
+    faster native form for Spark. The total is a number, see ``write_total_file``.
+    """
+    if fmt == "parquet":
+        df.write.mode("errorifexists").parquet(path)
+        return
+    if table not in STAGE_LINES:
+        raise ValueError(f"unknown stage {table!r}; expected one of {sorted(STAGE_LINES)}")
+    write_lines(STAGE_LINES[table](df), path)

@@ -101,3 +101,19 @@ def test_union_labels_kinds(spark, folder):
     bag = stage_text.union_stage_tables(spark, [f"{folder}/c", f"{folder}/s"])
     kinds = sorted(r.kind for r in bag.collect())
     assert kinds == ["counts"] * len(COUNTS) + ["stats"] * len(STATS)
+
+
+@pytest.mark.parametrize("table", ["counts", "stats", "joined", "pooled"])
+def test_generic_stage_round_trip(spark, folder, table):
+    shapes = {
+        "counts": (COUNTS, "w1 string, w2 string, w3 string, r0 bigint, r1 bigint"),
+        "stats": (STATS, "fold int, r bigint, n_r bigint, t_r bigint"),
+        "joined": (COUNTS, "w1 string, w2 string, w3 string, n_r bigint, t_r bigint"),
+        "pooled": (COUNTS, "w1 string, w2 string, w3 string, n_sum bigint, t_sum bigint"),
+    }
+    rows, schema = shapes[table]
+    df = spark.createDataFrame(rows, schema)
+    stage_text.write_stage_table(df, f"{folder}/{table}", table)
+    back = stage_text.scan_stage_table(spark, f"{folder}/{table}", table)
+    assert back.columns == df.columns
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
