@@ -110,11 +110,12 @@ def pool_counts(
 def attach_corpus_total(pooled: DataFrame, total: DataFrame | int) -> DataFrame:
     """Give every pooled row the corpus total as column ``n``.
 
-    ``total`` is either the number itself or a one-row table ``n`` (joined as a
-    one-row broadcast, so it never shuffles the pooled rows).
+    ``total`` is either the number itself or a one-row table ``n``, whose single
+    value is read once and attached as a constant (it never shuffles the pooled rows).
     """
     if isinstance(total, DataFrame):
-        return pooled.crossJoin(F.broadcast(total.select(F.col("n").cast("bigint").alias("n")).limit(1)))
+        row = total.select(F.col("n").cast("bigint").alias("n")).first()
+        total = 0 if row is None or row["n"] is None else row["n"]
     return pooled.withColumn("n", F.lit(int(total)).cast("bigint"))
 
 

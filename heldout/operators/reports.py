@@ -71,35 +71,37 @@ def stage_volume_report(counts: DataFrame, stats: DataFrame, n: int, class_rows:
     )
 
 
+def one_row(spark, values: dict, schema: str) -> DataFrame:
+    """A one-row table from scalars that Spark aggregations produced."""
+    return spark.createDataFrame([tuple(values[c.split()[0]] for c in schema.split(", "))], schema)
+
+
+INVARIANTS_SCHEMA = (
+    "n bigint, sum_r0 bigint, sum_r1 bigint, sum_t_r bigint, n_trigrams bigint, n_classes bigint, "
+    "n_pairs bigint, prob_min double, prob_max double, prob_sum double"
+)
+
+
 def model_invariants(counts: DataFrame, stats: DataFrame, model: DataFrame, n: int) -> DataFrame:
-    """One row of totals that must agree in a finished build (see ``check_invariants``)."""
+    """One row of totals that must agree in a finished build.
+
+    Laws: ``sum_r0 + sum_r1 = sum_t_r = n``, the n_r of each fold add up to
+    ``n_trigrams``, and with positive counts ``0 < prob <= 0.5``. Each figure is one
+    global aggregation (partial sums per task, one final row); distinct word pairs
+    are counted after a pre-aggregated grouping by pair.
+    """
     c = counts.agg(
         F.coalesce(F.sum("r0"), F.lit(0)).cast("bigint").alias("sum_r0"),
         F.coalesce(F.sum("r1"), F.lit(0)).cast("bigint").alias("sum_r1"),
         F.count(F.lit(1)).alias("n_trigrams"),
-    )
+    ).first()
     s = stats.agg(
         F.coalesce(F.sum("t_r"), F.lit(0)).cast("bigint").alias("sum_t_r"), F.count(F.lit(1)).alias("n_classes")
-    )
-    pairs = model.select("w1", "w2").distinct().agg(F.count(F.lit(1)).alias("n_pairs"))
-    m = model.agg(F.min("prob").alias("prob_min"), F.max("prob").alias("prob_max"), F.sum("prob").alias("prob_sum"))
-    return (
-        c.crossJoin(s)
-        .crossJoin(pairs)
-        .crossJoin(m)
-        .select(
-            F.lit(int(n)).cast("bigint").alias("n"),
-            "sum_r0",
-            "sum_r1",
-            "sum_t_r",
-            "n_trigrams",
-            "n_classes",
-            "n_pairs",
-            "prob_min",
-            "prob_max",
-            "prob_sum",
-        )
-    )
+    ).first()
+    pairs = model.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("_n")).count()
+    m = model.agg(F.min("prob").alias("prob_min"), F.max("prob").alias("prob_max"), F.sum("prob").alias("prob_sum")).first()
+    values = {"n": int(n), "n_pairs": pairs, **c.asDict(), **s.asDict(), **m.asDict()}
+    return one_row(counts.sparkSession, values, INVARIANTS_SCHEMA)
 
 
 def approx_distinct_trigrams(records: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -323,39 +323,36 @@ def top_next_words_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.top_next_words(model, ranking.DEFAULT_K)
 
 
+PROFILE_SCHEMA = (
+    "n_records bigint, n_kept bigint, sum_r0 bigint, sum_r1 bigint, n bigint, n_trigrams bigint, "
+    "n_classes bigint, n_pairs bigint, n_scores bigint, prob_sum double"
+)
+
+
 def documents_build_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row size profile of a model build from documents."""
+    """One-row size profile of a model build from documents: records, counts, classes, pairs, scores."""
     docs = table(spark, tables_dir, "documents")
     build = documents_build(spark, tables_dir, "documents-profile")
     records = documents.extract_ngram_records(docs)
-    kept_expr = F.col("ngram").rlike("\\A\\p{L}+ \\p{L}+ \\p{L}+\\z")
-    rec = records.agg(F.count(F.lit(1)).alias("n_records"), F.count_if(kept_expr).alias("n_kept"))
+    kept = F.col("ngram").rlike("\\A\\p{L}+ \\p{L}+ \\p{L}+\\z")
+    rec = records.agg(F.count(F.lit(1)).alias("n_records"), F.count_if(kept).alias("n_kept")).first()
     counts = build.counts.agg(
         F.coalesce(F.sum("r0"), F.lit(0)).cast("bigint").alias("sum_r0"),
         F.coalesce(F.sum("r1"), F.lit(0)).cast("bigint").alias("sum_r1"),
         F.count(F.lit(1)).alias("n_trigrams"),
-    )
-    classes = build.stats.agg(F.count_if(F.col("n_r") > 0).alias("n_classes"))
+    ).first()
+    classes = build.stats.where(F.col("n_r") > 0).count()
     model = build.model
-    pairs = model.select("w1", "w2").distinct().agg(F.count(F.lit(1)).alias("n_pairs"))
-    scores = model.where(F.col("prob").isNotNull()).select("prob").distinct().agg(F.count(F.lit(1)).alias("n_scores"))
-    prob_sum = model.agg(F.sum("prob").alias("prob_sum"))
-    return (
-        rec.crossJoin(counts)
-        .crossJoin(classes)
-        .crossJoin(pairs)
-        .crossJoin(scores)
-        .crossJoin(prob_sum)
-        .select(
-            "n_records",
-            "n_kept",
-            "sum_r0",
-            "sum_r1",
-            (F.col("sum_r0") + F.col("sum_r1")).alias("n"),
-            "n_trigrams",
-            "n_classes",
-            "n_pairs",
-            "n_scores",
-            "prob_sum",
-        )
-    )
+    pairs = model.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("_n")).count()
+    scores = model.where(F.col("prob").isNotNull()).groupBy("prob").agg(F.count(F.lit(1)).alias("_n")).count()
+    prob_sum = model.agg(F.sum("prob")).first()[0]
+    values = {
+        **rec.asDict(),
+        **counts.asDict(),
+        "n": counts["sum_r0"] + counts["sum_r1"],
+        "n_classes": classes,
+        "n_pairs": pairs,
+        "n_scores": scores,
+        "prob_sum": prob_sum,
+    }
+    return reports.one_row(spark, values, PROFILE_SCHEMA)
