@@ -221,14 +221,16 @@ def count_deliveries(lines: DataFrame, folder: str, alphabet: str = HEBREW, seed
 
     The table is partitioned on disk by delivery, so each delivery's counts are a
     folder of their own that a later merge (``merge_partial_counts``) can read in
-    any grouping. Rows are not regrouped by delivery before writing: one delivery
-    can be a large share of the corpus, so every task writes its own file into
-    each delivery folder it holds rows of.
+    any grouping. Before writing, rows are range-partitioned by delivery and then
+    trigram: each task holds a contiguous slice of one or a few deliveries, so a
+    delivery gets about as many files as its size needs, and a delivery that is a
+    large share of the corpus is still split over many tasks.
     """
     folded = assign_folds(clean_records(lines, alphabet), seed)
     per_delivery = count_by_fold(folded, keys=["shard", "landed_at"])
     path = f"{folder}/per_delivery"
-    per_delivery.withColumn(
-        "delivery", F.concat_ws("@", "shard", F.col("landed_at").cast("string"))
-    ).write.partitionBy("delivery").mode("errorifexists").parquet(path)
+    keyed = per_delivery.withColumn("delivery", F.concat_ws("@", "shard", F.col("landed_at").cast("string")))
+    keyed.repartitionByRange("delivery", "w1", "w2", "w3").write.partitionBy("delivery").mode("errorifexists").parquet(
+        path
+    )
     return lines.sparkSession.read.parquet(path).drop("delivery")
