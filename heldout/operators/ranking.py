@@ -66,7 +66,8 @@ def restrict_to_pairs(model: DataFrame, pairs: DataFrame, pairs_path: str) -> Da
 
     The pair list is written once and counted: up to the broadcast limit it is
     broadcast and the model is filtered map-side (a semi join without shuffling the
-    model); beyond it the model is reduced to its top rows first by the caller.
+    model); beyond it Spark runs a sort-merge semi join, whose adaptive skew handling
+    splits a hot pair's model rows over several tasks.
     """
     stored = materialize(pairs, pairs_path)
     return model.join(checked_broadcast(stored), PAIR, "left_semi")
