@@ -181,14 +181,25 @@ def incremental_model_update(
 ) -> CorpusBuild:
     """Add newly delivered corpus lines to stored counts and rescore everything.
 
-    New lines are counted like a fresh corpus; the stored and new counts merge by a
-    sum per trigram, so the result equals one build over both inputs however the
-    new lines were batched. N and every class change with any new record, so the
-    model is rescored over the combined counts.
+    New lines are cleaned and folded like a fresh corpus; stored counts lines and new
+    records are summed per trigram in one aggregation, so the result equals one
+    build over both inputs however the new lines were batched. N and every class
+    change with any new record, so the model is rescored over the combined counts.
     """
-    old = read_stored_counts(count_lines, f"{folder}/stored")
-    new_build = count_corpus_lines(new_lines, f"{folder}/new", alphabet, seed)
-    combined = counts_and_stats(merge_partial_counts(old, new_build.counts), folder)
+    stored_rows, bad = parse_count_lines(count_lines)
+    handle_malformed(bad, f"{folder}/stored/quarantine", "quarantine")
+    handle_malformed(malformed_lines(new_lines, alphabet), f"{folder}/new/quarantine", "quarantine")
+    folded = assign_folds(clean_records(new_lines, alphabet), seed)
+    zero = F.lit(0).cast("bigint")
+    new_rows = folded.select(
+        "w1",
+        "w2",
+        "w3",
+        F.when(F.col("fold") == 0, F.col("occurrences")).otherwise(zero).alias("r0"),
+        F.when(F.col("fold") == 1, F.col("occurrences")).otherwise(zero).alias("r1"),
+    )
+    # Stored lines and new records meet in one aggregation: one shuffle, summed map-side first.
+    combined = counts_and_stats(merge_partial_counts(stored_rows, new_rows), folder)
     write_counts_text(combined.counts, f"{folder}/counts_text")
     combined.written.update(
         counts_text=f"{folder}/counts_text",
