@@ -33,6 +33,7 @@ def model_order():
 
 
 def rank_within_pair():
+    """Row number of a continuation within its word pair, best first."""
     return F.row_number().over(Window.partitionBy(*PAIR).orderBy(*continuation_order())).cast("bigint")
 
 

@@ -36,22 +36,27 @@ STRICT_COUNTS_LINE = "\\A([^ \\t]+) ([^ \\t]+) ([^ \\t]+)\\t([0-9]+) ([0-9]+)\\z
 
 
 def counts_lines(counts: DataFrame) -> DataFrame:
+    """Counts rows as ``w1 w2 w3<TAB>r0 r1`` lines."""
     return counts.select(gram_pair_line(*[F.col(w) for w in GRAM], F.col("r0"), F.col("r1")).alias("line"))
 
 
 def stats_lines(stats: DataFrame) -> DataFrame:
+    """Class-table rows as ``N_<fold>_<r><TAB>n_r t_r`` lines."""
     return stats.select(stats_line(F.col("fold"), F.col("r"), F.col("n_r"), F.col("t_r")).alias("line"))
 
 
 def joined_lines(joined: DataFrame) -> DataFrame:
+    """Joined rows as ``w1 w2 w3<TAB>n_r t_r`` lines."""
     return joined.select(gram_pair_line(*[F.col(w) for w in GRAM], F.col("n_r"), F.col("t_r")).alias("line"))
 
 
 def pooled_lines(pooled: DataFrame) -> DataFrame:
+    """Pooled rows as ``w1 w2 w3<TAB>n_sum t_sum`` lines."""
     return pooled.select(gram_pair_line(*[F.col(w) for w in GRAM], F.col("n_sum"), F.col("t_sum")).alias("line"))
 
 
 def model_lines(model: DataFrame) -> DataFrame:
+    """Model rows as ``w1 w2 w3<TAB>prob`` lines."""
     return model.select(model_line(*[F.col(w) for w in GRAM], F.col("prob")).alias("line"))
 
 
@@ -64,18 +69,22 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_counts_text(counts: DataFrame, path: str) -> None:
+    """Save counts in their text layout."""
     write_lines(counts_lines(counts), path)
 
 
 def write_stats_text(stats: DataFrame, path: str) -> None:
+    """Save a class table in its text layout."""
     write_lines(stats_lines(stats), path)
 
 
 def write_joined_text(joined: DataFrame, path: str) -> None:
+    """Save a joined table in its text layout."""
     write_lines(joined_lines(joined), path)
 
 
 def write_pooled_text(pooled: DataFrame, path: str) -> None:
+    """Save pooled statistics in their text layout."""
     write_lines(pooled_lines(pooled), path)
 
 
@@ -145,6 +154,7 @@ def concat_parts(spark: SparkSession, parts_dir: str, target: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Text files as one ``line`` column, one row per line."""
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.text(paths).withColumnRenamed("value", "line")
 
@@ -184,18 +194,22 @@ def read_gram_pair_text(spark: SparkSession, path: str | list[str], a: str, b: s
 
 
 def read_counts_text(spark: SparkSession, path) -> DataFrame:
+    """Read ``w1 w2 w3<TAB>r0 r1`` lines written by ``write_counts_text``."""
     return read_gram_pair_text(spark, path, "r0", "r1")
 
 
 def read_joined_text(spark: SparkSession, path) -> DataFrame:
+    """Read ``w1 w2 w3<TAB>n_r t_r`` lines written by ``write_joined_text``."""
     return read_gram_pair_text(spark, path, "n_r", "t_r")
 
 
 def read_pooled_text(spark: SparkSession, path) -> DataFrame:
+    """Read ``w1 w2 w3<TAB>n_sum t_sum`` lines written by ``write_pooled_text``."""
     return read_gram_pair_text(spark, path, "n_sum", "t_sum")
 
 
 def parse_stats_lines(lines: DataFrame) -> DataFrame:
+    """Typed (fold, r, n_r, t_r) from ``N_<fold>_<r><TAB>n_r t_r`` lines."""
     key, value = split_key_value(F.col("line"))
     fold, r = parse_stats_key(key)
     n_r, t_r = parse_pair_value(value)
