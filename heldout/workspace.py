@@ -55,22 +55,17 @@ def hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-# Bytes of input per task below which a scan is spread over all cores before a
-# step that multiplies its rows.
-SPREAD_BYTES_PER_TASK = 32 * 1024 * 1024
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it is too small to fill them from its files.
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
 
     A small table can sit in a single Parquet row group and thus in one task; a step
     that explodes each row (documents into trigram positions) would then run on one
-    core. Large inputs already arrive in many splits and are left as they are, so
-    no shuffle is added at scale.
+    core. A large input already arrives in at least as many splits as there are
+    cores and is left as it is, so no shuffle is added at scale. ``df`` should be a
+    scan (with filters or projections), whose partitions are known from the file
+    listing without running anything.
     """
-    spark = df.sparkSession
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    cores = spark.sparkContext.defaultParallelism
-    if int(str(size)) < SPREAD_BYTES_PER_TASK * cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
         return df.repartition(cores)
     return df
