@@ -16,7 +16,8 @@ def heb(text: str) -> str:
     return "".join(chr(0x05D0 + ord(c) - ord("a")) if "a" <= c <= "z" else c for c in text)
 
 
-# raw line, expected outcome, expected (w1, w2, w3, unit, occurrences) when kept
+# Raw lines made up for the test, many deliberately malformed: raw line, expected
+# outcome, expected (w1, w2, w3, unit, occurrences) when kept.
 CASES = [
     ("a b c\t2000\t3", "kept", ("a", "b", "c", "2000", 3)),
     ("a b c\t2000\t3\t9\t9", "kept", ("a", "b", "c", "2000", 3)),

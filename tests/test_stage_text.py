@@ -74,6 +74,7 @@ def test_model_file_is_one_sorted_file(spark, folder):
 
 
 def test_parse_count_lines_sets_aside_malformed(spark):
+    # Counts lines made up for the test; all but the first are deliberately malformed.
     lines = [
         ("p", "א ב ג\t3 4"),
         ("p", "א ב ג\t3_4"),
