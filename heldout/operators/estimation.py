@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heldout.workspace import BROADCAST_ROW_LIMIT
+from heldout.workspace import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
 
 GRAM = ["w1", "w2", "w3"]
 
@@ -53,12 +53,21 @@ def class_summary(stats: DataFrame) -> tuple[int, int]:
     return n, max((int(r["rows"]) for r in rows), default=0)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for a written table: its size on disk)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``limit`` rows, else unchanged.
+    """``small`` with a broadcast hint if it has at most ``limit`` rows and at most
+    ``BROADCAST_BYTE_LIMIT`` estimated bytes, else unchanged (Spark then plans a
+    shuffle join, with adaptive skew splitting).
 
     ``rows`` is the row count when already known; otherwise ``small`` is counted, so
     it should be materialised (a written table) to make that cheap.
     """
+    if estimated_bytes(small) > BROADCAST_BYTE_LIMIT:
+        return small
     size = small.count() if rows is None else rows
     return F.broadcast(small) if size <= limit else small
 

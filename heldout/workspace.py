@@ -14,8 +14,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Row count up to which a side computed at run time is broadcast to every task.
+# Row count and estimated size up to which a side computed at run time is
+# broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -39,3 +39,12 @@ def test_scoring_broadcasts_the_class_table(build):
 def test_top_k_limits_each_pair_before_the_shuffle(build):
     text = plan_text(ranking.top_next_words(build.model, 5))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_broadcast_is_refused_beyond_the_limits(spark, build):
+    from heldout.operators.estimation import checked_broadcast
+
+    hinted = checked_broadcast(build.stats, limit=10**9)
+    refused = checked_broadcast(build.stats, limit=0)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in refused._jdf.queryExecution().logical().toString().lower()
