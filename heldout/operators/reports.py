@@ -15,7 +15,6 @@ from heldout.functions.layouts import gram_pair_line, line_bytes, stats_line
 from heldout.operators.estimation import checked_broadcast
 
 GRAM = ["w1", "w2", "w3"]
-STAGES = ("counts", "stats", "joined", "pooled", "total")
 
 
 def _volume(stage: str, lines: DataFrame, line_col: str = "line") -> DataFrame:
