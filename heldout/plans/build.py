@@ -22,8 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import HEBREW, UNICODE_LETTERS
-from heldout.operators.cleaning import clean_records, malformed_lines
-from heldout.operators.counting import assign_folds, count_by_fold, merge_partial_counts
+from heldout.operators.cleaning import (
+    clean_records,
+    filter_alphabet,
+    filter_arity,
+    load_ngram_records,
+    malformed_lines,
+)
+from heldout.operators.counting import assign_folds, count_by_fold, fold_sums, merge_partial_counts
 from heldout.operators.documents import folded_document_positions
 from heldout.operators.estimation import (
     class_stats,
@@ -88,14 +94,41 @@ def handle_malformed(bad: DataFrame, path: str, policy: str) -> str | None:
     return None
 
 
-def counts_and_stats(counts: DataFrame, folder: str, written: dict | None = None) -> CorpusBuild:
-    """Write a counts table once, derive and write its class table, and read N from it."""
-    counts = materialize(counts, f"{folder}/counts")
+def counts_and_stats(
+    counts: DataFrame, folder: str, written: dict | None = None, stored: bool = False
+) -> CorpusBuild:
+    """Write a counts table once (unless ``stored`` already), derive and write its class
+    table, and read N from it."""
+    if not stored:
+        counts = materialize(counts, f"{folder}/counts")
     stats = materialize(class_stats(counts), f"{folder}/stats")
     n, class_rows = class_summary(stats)
     return CorpusBuild(folder, counts, stats, n, class_rows, dict(written or {}))
 
 
+def count_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
+    """Fold counts of the clean records and the malformed rows, from one scan of the lines.
+
+    Rows that pass both cleaning filters are grouped by trigram; those among them
+    whose count cannot be read also carry their whole raw row (``_raw``, null for
+    readable rows), so each distinct malformed row forms a group of its own with its
+    number of repeats (``_rows``). One partial-then-final aggregation thus yields
+    the counts and the quarantine together: the corpus is read once, and the raw
+    columns travel through the shuffle only for the few malformed rows.
+    """
+    passed = filter_alphabet(filter_arity(load_ngram_records(lines)), alphabet)
+    bad = F.col("occurrences").isNull()
+    keyed = assign_folds(passed, seed).select(
+        "w1",
+        "w2",
+        "w3",
+        "fold",
+        F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint")).alias("occurrences"),
+        F.when(bad, F.struct(*[F.col(c) for c in lines.columns])).alias("_raw"),
+    )
+    return keyed.groupBy("_raw", "w1", "w2", "w3").agg(*fold_sums(keyed), F.count(F.lit(1)).alias("_rows"))
+
+
 def count_corpus_lines(
     lines: DataFrame,
     folder: str,
@@ -103,13 +136,27 @@ def count_corpus_lines(
     seed: int = 42,
     on_malformed: str = "quarantine",
 ) -> CorpusBuild:
-    """Clean, split into folds and count raw corpus lines; quarantine malformed ones."""
+    """Clean, split into folds and count raw corpus lines; quarantine malformed ones.
+
+    With ``'quarantine'`` or ``'fail'`` the counts and the malformed rows come from
+    one scan (``count_with_malformed``), written once as ``counted``; the counts are
+    its readable groups, the quarantine its malformed rows repeated as often as they
+    occurred. With ``'drop'`` malformed rows are simply filtered out.
+    """
+    if on_malformed not in MALFORMED_POLICIES:
+        raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
+    if on_malformed == "drop":
+        folded = assign_folds(clean_records(lines, alphabet), seed)
+        return counts_and_stats(count_by_fold(folded), folder)
+    counted = materialize(count_with_malformed(lines, alphabet, seed), f"{folder}/counted")
+    repeats = F.explode(F.array_repeat(F.col("_raw"), F.col("_rows").cast("int"))).alias("_row")
+    bad = counted.where(F.col("_raw").isNotNull()).select(repeats).select("_row.*")
     written = {}
-    q = handle_malformed(malformed_lines(lines, alphabet), f"{folder}/quarantine", on_malformed)
+    q = handle_malformed(bad, f"{folder}/quarantine", on_malformed)
     if q:
         written["quarantine"] = q
-    folded = assign_folds(clean_records(lines, alphabet), seed)
-    return counts_and_stats(count_by_fold(folded), folder, written)
+    counts = counted.where(F.col("_raw").isNull()).select("w1", "w2", "w3", "r0", "r1")
+    return counts_and_stats(counts, folder, written, stored=True)
 
 
 def write_counting_outputs(build: CorpusBuild) -> CorpusBuild:

@@ -17,4 +17,4 @@ def test_build_from_the_command_line(spark, small_tables):
     assert stage_text.read_total_file(spark, f"{out}/total").first()["n"] > 0
     local = out.removeprefix("file:")
     if os.path.isdir(local):
-        assert {"counts", "counts_text", "stats", "stats_text", "pooled_text", "quarantine"} <= set(os.listdir(local))
+        assert {"counted", "counts_text", "stats", "stats_text", "pooled_text", "quarantine"} <= set(os.listdir(local))

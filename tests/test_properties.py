@@ -88,3 +88,14 @@ def test_large_k_ranking_equals_window_ranking(spark, corpus_build):
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     expected = sorted(tuple(r) for r in ranking.top_next_words(corpus_build.model, 5).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("policy", ["quarantine", "drop"])
+def test_one_scan_counting_equals_separate_passes(spark, odd_tables, policy):
+    lines = jobs.corpus(spark, odd_tables)
+    build = plan.count_corpus_lines(lines, run_folder(spark, "one-scan"), on_malformed=policy)
+    separate = counting.count_by_fold(counting.assign_folds(cleaning.clean_records(lines)))
+    assert sorted(tuple(r) for r in build.counts.collect()) == sorted(tuple(r) for r in separate.collect())
+    if policy == "quarantine":
+        got = sorted(tuple(r) for r in spark.read.parquet(build.written["quarantine"]).collect())
+        assert got == sorted(tuple(r) for r in cleaning.malformed_lines(lines).collect())
