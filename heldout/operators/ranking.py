@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heldout.operators.estimation import checked_broadcast
-from heldout.workspace import materialize
+from heldout.workspace import materialize, run_folder
 
 GRAM = ["w1", "w2", "w3"]
 PAIR = ["w1", "w2"]
@@ -46,12 +46,12 @@ def top_next_words(model: DataFrame, k: int = DEFAULT_K, work: str | None = None
     """The k best continuations of every word pair, with ``rank`` 1..k (no shared ranks).
 
     Up to Spark's window-group-limit threshold the ranking window keeps at most k
-    rows per pair in every map task before the shuffle. For a larger k (given a
-    ``work`` folder) ranks come from the distributed global sort instead, so no
-    pair's full continuation list is ever ranked inside one task.
+    rows per pair in every map task before the shuffle. For a larger k ranks come
+    from the distributed global sort instead (its tables go under ``work``, or a
+    fresh run folder), so no pair's full continuation list is ranked inside one task.
     """
-    if work is not None and int(k) > window_limit_threshold(model.sparkSession):
-        ranked = rank_by_position(model, work)
+    if int(k) > window_limit_threshold(model.sparkSession):
+        ranked = rank_by_position(model, work or run_folder(model.sparkSession, "top-next-words"))
     else:
         ranked = model.select(*GRAM, "prob").withColumn("rank", rank_within_pair())
     return ranked.where(F.col("rank") <= F.lit(int(k)))
