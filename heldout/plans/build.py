@@ -110,11 +110,13 @@ def count_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 4
     """Fold counts of the clean records and the malformed rows, from one scan of the lines.
 
     Rows that pass both cleaning filters are grouped by trigram; those among them
-    whose count cannot be read also carry their whole raw row (``_raw``, null for
-    readable rows), so each distinct malformed row forms a group of its own with its
-    number of repeats (``_rows``). One partial-then-final aggregation thus yields
-    the counts and the quarantine together: the corpus is read once, and the raw
-    columns travel through the shuffle only for the few malformed rows.
+    whose count cannot be read also carry their whole raw row (``_raw``) and a row
+    id (``_row``), both null for readable rows, so every malformed row is a group
+    of its own. One partial-then-final aggregation thus yields the counts and the
+    quarantine together: the corpus is read once, the raw columns travel through
+    the shuffle only for malformed rows, and repeated malformed rows stay separate
+    rows spread over tasks (the id comes from the scan position, so a re-run task
+    gives the same ids).
     """
     passed = filter_alphabet(filter_arity(load_ngram_records(lines)), alphabet)
     bad = F.col("occurrences").isNull()
@@ -125,8 +127,9 @@ def count_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 4
         "fold",
         F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint")).alias("occurrences"),
         F.when(bad, F.struct(*[F.col(c) for c in lines.columns])).alias("_raw"),
+        F.when(bad, F.monotonically_increasing_id()).alias("_row"),
     )
-    return keyed.groupBy("_raw", "w1", "w2", "w3").agg(*fold_sums(keyed), F.count(F.lit(1)).alias("_rows"))
+    return keyed.groupBy("_raw", "_row", "w1", "w2", "w3").agg(*fold_sums(keyed))
 
 
 def count_corpus_lines(
@@ -140,8 +143,8 @@ def count_corpus_lines(
 
     With ``'quarantine'`` or ``'fail'`` the counts and the malformed rows come from
     one scan (``count_with_malformed``), written once as ``counted``; the counts are
-    its readable groups, the quarantine its malformed rows repeated as often as they
-    occurred. With ``'drop'`` malformed rows are simply filtered out.
+    its readable groups, the quarantine its malformed rows. With ``'drop'`` malformed
+    rows are simply filtered out.
     """
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
@@ -149,8 +152,7 @@ def count_corpus_lines(
         folded = assign_folds(clean_records(lines, alphabet), seed)
         return counts_and_stats(count_by_fold(folded), folder)
     counted = materialize(count_with_malformed(lines, alphabet, seed), f"{folder}/counted")
-    repeats = F.explode(F.array_repeat(F.col("_raw"), F.col("_rows").cast("int"))).alias("_row")
-    bad = counted.where(F.col("_raw").isNotNull()).select(repeats).select("_row.*")
+    bad = counted.where(F.col("_raw").isNotNull()).select("_raw.*")
     written = {}
     q = handle_malformed(bad, f"{folder}/quarantine", on_malformed)
     if q:
