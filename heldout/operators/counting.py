@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heldout.functions.alphabets import HEBREW
 from heldout.functions.folds import fold_of
+from heldout.operators.cleaning import filter_alphabet, filter_arity, load_ngram_records
 
 GRAM = ["w1", "w2", "w3"]
 
@@ -83,3 +85,29 @@ def fold_balance(folded: DataFrame) -> DataFrame:
             *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_records", "occurrences", "n_trigrams")],
         )
     )
+
+
+def count_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
+    """Fold counts of the clean records and the malformed rows, from one scan of the lines.
+
+    Rows that pass both cleaning filters are grouped by trigram; those among them
+    whose count cannot be read also carry their whole raw row (``_raw``) and a row
+    id (``_row``), both null for readable rows, so every malformed row is a group
+    of its own. One partial-then-final aggregation thus yields the counts and the
+    quarantine together: the corpus is read once, the raw columns travel through
+    the shuffle only for malformed rows, and repeated malformed rows stay separate
+    rows spread over tasks (the id comes from the scan position, so a re-run task
+    gives the same ids).
+    """
+    passed = filter_alphabet(filter_arity(load_ngram_records(lines)), alphabet)
+    bad = F.col("occurrences").isNull()
+    keyed = assign_folds(passed, seed).select(
+        "w1",
+        "w2",
+        "w3",
+        "fold",
+        F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint")).alias("occurrences"),
+        F.when(bad, F.struct(*[F.col(c) for c in lines.columns])).alias("_raw"),
+        F.when(bad, F.monotonically_increasing_id()).alias("_row"),
+    )
+    return keyed.groupBy("_raw", "_row", "w1", "w2", "w3").agg(*fold_sums(keyed))
