@@ -87,27 +87,44 @@ def fold_balance(folded: DataFrame) -> DataFrame:
     )
 
 
-def count_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
-    """Fold counts of the clean records and the malformed rows, from one scan of the lines.
+def keyed_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
+    """Cleaned rows as (``_raw``, ``_row``, w1, w2, w3, r0, r1), before any aggregation.
 
-    Rows that pass both cleaning filters are grouped by trigram; those among them
-    whose count cannot be read also carry their whole raw row (``_raw``) and a row
-    id (``_row``), both null for readable rows, so every malformed row is a group
-    of its own. One partial-then-final aggregation thus yields the counts and the
-    quarantine together: the corpus is read once, the raw columns travel through
-    the shuffle only for malformed rows, and repeated malformed rows stay separate
-    rows spread over tasks (the id comes from the scan position, so a re-run task
-    gives the same ids).
+    Readable rows have null ``_raw`` and ``_row`` and their occurrences in r0 or r1 by
+    fold. Rows that pass both cleaning filters but whose count cannot be read carry
+    their whole raw row (``_raw``) and a row id (``_row``, from the scan position, so
+    a re-run task gives the same ids), with zero counts.
     """
     passed = filter_alphabet(filter_arity(load_ngram_records(lines)), alphabet)
     bad = F.col("occurrences").isNull()
-    keyed = assign_folds(passed, seed).select(
+    occ = F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint"))
+    zero = F.lit(0).cast("bigint")
+    return assign_folds(passed, seed).select(
+        F.when(bad, F.struct(*[F.col(c) for c in lines.columns])).alias("_raw"),
+        F.when(bad, F.monotonically_increasing_id()).alias("_row"),
         "w1",
         "w2",
         "w3",
-        "fold",
-        F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint")).alias("occurrences"),
-        F.when(bad, F.struct(*[F.col(c) for c in lines.columns])).alias("_raw"),
-        F.when(bad, F.monotonically_increasing_id()).alias("_row"),
+        F.when(F.col("fold") == 0, occ).otherwise(zero).alias("r0"),
+        F.when(F.col("fold") == 1, occ).otherwise(zero).alias("r1"),
+    )
+
+
+def sum_keyed(keyed: DataFrame) -> DataFrame:
+    """Sum r0 and r1 per (``_raw``, ``_row``, trigram): counts for readable rows, one
+    group per malformed row."""
+    return keyed.groupBy("_raw", "_row", *GRAM).agg(
+        F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1")
     )
-    return keyed.groupBy("_raw", "_row", "w1", "w2", "w3").agg(*fold_sums(keyed))
+
+
+def count_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
+    """Fold counts of the clean records and the malformed rows, from one scan of the lines.
+
+    Readable rows are grouped by trigram; every malformed row is a group of its own
+    (see ``keyed_with_malformed``). One partial-then-final aggregation thus yields
+    the counts and the quarantine together: the corpus is read once, the raw
+    columns travel through the shuffle only for malformed rows, and repeated
+    malformed rows stay separate rows spread over tasks.
+    """
+    return sum_keyed(keyed_with_malformed(lines, alphabet, seed))

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import HEBREW, UNICODE_LETTERS
 from heldout.operators.cleaning import clean_records, malformed_lines
-from heldout.operators.counting import assign_folds, count_by_fold, count_with_malformed, merge_partial_counts
+from heldout.operators.counting import (
+    assign_folds,
+    count_by_fold,
+    count_with_malformed,
+    keyed_with_malformed,
+    merge_partial_counts,
+    sum_keyed,
+)
 from heldout.operators.documents import folded_document_positions
 from heldout.operators.estimation import (
     class_stats,
@@ -205,18 +212,19 @@ def incremental_model_update(
     """
     stored_rows, bad = parse_count_lines(count_lines)
     handle_malformed(bad, f"{folder}/stored/quarantine", "quarantine")
-    handle_malformed(malformed_lines(new_lines, alphabet), f"{folder}/new/quarantine", "quarantine")
-    folded = assign_folds(clean_records(new_lines, alphabet), seed)
-    zero = F.lit(0).cast("bigint")
-    new_rows = folded.select(
-        "w1",
-        "w2",
-        "w3",
-        F.when(F.col("fold") == 0, F.col("occurrences")).otherwise(zero).alias("r0"),
-        F.when(F.col("fold") == 1, F.col("occurrences")).otherwise(zero).alias("r1"),
+    new_keyed = keyed_with_malformed(new_lines, alphabet, seed)
+    no_raw = F.lit(None).cast(new_keyed.schema["_raw"].dataType)
+    stored_keyed = stored_rows.select(
+        no_raw.alias("_raw"), F.lit(None).cast("bigint").alias("_row"), "w1", "w2", "w3", "r0", "r1"
+    )
+    # Stored lines and new rows meet in one aggregation: one scan of the new lines and
+    # one shuffle, summed map-side first; malformed new rows come out as groups of their own.
+    counted = materialize(sum_keyed(stored_keyed.unionByName(new_keyed)), f"{folder}/counted")
+    handle_malformed(
+        counted.where(F.col("_raw").isNotNull()).select("_raw.*"), f"{folder}/new/quarantine", "quarantine"
     )
-    # Stored lines and new records meet in one aggregation: one shuffle, summed map-side first.
-    combined = counts_and_stats(merge_partial_counts(stored_rows, new_rows), folder)
+    counts = counted.where(F.col("_raw").isNull()).select("w1", "w2", "w3", "r0", "r1")
+    combined = counts_and_stats(counts, folder, stored=True)
     write_counts_text(combined.counts, f"{folder}/counts_text")
     combined.written.update(
         counts_text=f"{folder}/counts_text",

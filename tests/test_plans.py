@@ -48,3 +48,12 @@ def test_broadcast_is_refused_beyond_the_limits(spark, build):
     refused = checked_broadcast(build.stats, limit=0)
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in refused._jdf.queryExecution().logical().toString().lower()
+
+
+def test_counting_with_quarantine_scans_the_lines_once(spark, small_tables):
+    from heldout.operators.counting import count_with_malformed
+
+    text = plan_text(count_with_malformed(jobs.corpus(spark, small_tables)))
+    assert text.count("FileScan parquet") == 1
+    assert text.count("Exchange hashpartitioning") == 1
+    assert not any(node in text for node in PYTHON_NODES)
