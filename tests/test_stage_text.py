@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from heldout.operators import ranking
 from heldout.sources import stage_text
@@ -118,3 +119,21 @@ def test_generic_stage_round_trip(spark, folder, table):
     back = stage_text.scan_stage_table(spark, f"{folder}/{table}", table)
     assert back.columns == df.columns
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_line_numbers_across_many_splits(spark, folder):
+    lines = spark.createDataFrame([(f"line {i:05d}",) for i in range(3000)], "line string")
+    path = f"{folder}/many.txt"
+    stage_text.write_model_text(lines.select(
+        F.lit("a").alias("w1"), F.lit("b").alias("w2"), F.col("line").alias("w3"), F.lit(0.5).alias("prob")
+    ), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        numbered = stage_text.read_lines_numbered(spark, path, f"{folder}/numbering-many")
+        got = [(r.position, r.line) for r in numbered.orderBy("position").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [p for p, _ in got] == list(range(1, 3001))
+    assert [line for _, line in got] == [f"a b line {i:05d}\t0.5" for i in range(3000)]
