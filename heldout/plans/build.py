@@ -41,7 +41,7 @@ from heldout.operators.estimation import (
     unpivot_folds,
 )
 from heldout.sources.stage_text import (
-    parse_count_lines,
+    keyed_count_lines,
     write_counts_text,
     write_joined_text,
     write_model_text,
@@ -179,10 +179,15 @@ def build_corpus_model(
 
 
 def read_stored_counts(count_lines: DataFrame, folder: str, on_malformed: str = "quarantine") -> DataFrame:
-    """Stored counts lines parsed, malformed ones quarantined, fragments merged per trigram."""
-    rows, bad = parse_count_lines(count_lines)
-    handle_malformed(bad, f"{folder}/quarantine", on_malformed)
-    return merge_partial_counts(rows)
+    """Stored counts lines parsed, malformed ones quarantined, fragments merged per trigram.
+
+    One scan and one aggregation give both: the merged counts and the malformed
+    lines (see ``keyed_count_lines``), written once as ``counted`` under ``folder``.
+    The returned counts are read from that written table.
+    """
+    counted = materialize(sum_keyed(keyed_count_lines(count_lines)), f"{folder}/counted")
+    handle_malformed(counted.where(F.col("_raw").isNotNull()).select("_raw.*"), f"{folder}/quarantine", on_malformed)
+    return counted.where(F.col("_raw").isNull()).select("w1", "w2", "w3", "r0", "r1")
 
 
 def resume_from_counts(count_lines: DataFrame, folder: str, on_malformed: str = "quarantine") -> CorpusBuild:
@@ -191,7 +196,7 @@ def resume_from_counts(count_lines: DataFrame, folder: str, on_malformed: str =
     Every output goes to a new folder and every input is read-only, so re-running
     after a stop at any point gives the same rows.
     """
-    build = counts_and_stats(read_stored_counts(count_lines, folder, on_malformed), folder)
+    build = counts_and_stats(read_stored_counts(count_lines, folder, on_malformed), folder, stored=True)
     build.written["quarantine"] = f"{folder}/quarantine"
     return export_scoring_stages(build)
 
@@ -210,20 +215,33 @@ def incremental_model_update(
     build over both inputs however the new lines were batched. N and every class
     change with any new record, so the model is rescored over the combined counts.
     """
-    stored_rows, bad = parse_count_lines(count_lines)
-    handle_malformed(bad, f"{folder}/stored/quarantine", "quarantine")
+    stored_keyed = keyed_count_lines(count_lines)
     new_keyed = keyed_with_malformed(new_lines, alphabet, seed)
-    no_raw = F.lit(None).cast(new_keyed.schema["_raw"].dataType)
-    stored_keyed = stored_rows.select(
-        no_raw.alias("_raw"), F.lit(None).cast("bigint").alias("_row"), "w1", "w2", "w3", "r0", "r1"
+    # Stored lines and new rows meet in one aggregation: one scan of each input and one
+    # shuffle, summed map-side first; malformed lines of either come out as groups of their
+    # own, told apart by the shape of their raw row.
+    no_stored = F.lit(None).cast(stored_keyed.schema["_raw"].dataType)
+    no_new = F.lit(None).cast(new_keyed.schema["_raw"].dataType)
+    rest = ["_row", "w1", "w2", "w3", "r0", "r1"]
+    both = stored_keyed.select(F.col("_raw").alias("_stored_raw"), no_new.alias("_new_raw"), *rest).unionByName(
+        new_keyed.select(no_stored.alias("_stored_raw"), F.col("_raw").alias("_new_raw"), *rest)
+    )
+    counted = materialize(
+        both.groupBy("_stored_raw", "_new_raw", "_row", "w1", "w2", "w3").agg(
+            F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1")
+        ),
+        f"{folder}/counted",
     )
-    # Stored lines and new rows meet in one aggregation: one scan of the new lines and
-    # one shuffle, summed map-side first; malformed new rows come out as groups of their own.
-    counted = materialize(sum_keyed(stored_keyed.unionByName(new_keyed)), f"{folder}/counted")
     handle_malformed(
-        counted.where(F.col("_raw").isNotNull()).select("_raw.*"), f"{folder}/new/quarantine", "quarantine"
+        counted.where(F.col("_stored_raw").isNotNull()).select("_stored_raw.*"),
+        f"{folder}/stored/quarantine",
+        "quarantine",
     )
-    counts = counted.where(F.col("_raw").isNull()).select("w1", "w2", "w3", "r0", "r1")
+    handle_malformed(
+        counted.where(F.col("_new_raw").isNotNull()).select("_new_raw.*"), f"{folder}/new/quarantine", "quarantine"
+    )
+    clean = F.col("_stored_raw").isNull() & F.col("_new_raw").isNull()
+    counts = counted.where(clean).select("w1", "w2", "w3", "r0", "r1")
     combined = counts_and_stats(counts, folder, stored=True)
     write_counts_text(combined.counts, f"{folder}/counts_text")
     combined.written.update(

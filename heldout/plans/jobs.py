@@ -45,7 +45,7 @@ def stored_counts(spark: SparkSession, tables_dir: str, folder: str) -> DataFram
 def stored_build(spark: SparkSession, tables_dir: str, job: str) -> plan.CorpusBuild:
     """Merged stored counts written once, with their class table and N."""
     folder = run_folder(spark, job)
-    return plan.counts_and_stats(stored_counts(spark, tables_dir, folder), folder)
+    return plan.counts_and_stats(stored_counts(spark, tables_dir, folder), folder, stored=True)
 
 
 # ---------------------------------------------------------------- cleaning

@@ -184,6 +184,32 @@ def parse_count_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, malformed
 
 
+def keyed_count_lines(raw: DataFrame) -> DataFrame:
+    """Stored counts lines as (``_raw``, ``_row``, w1, w2, w3, r0, r1), before any merge.
+
+    Well-formed lines (see ``parse_count_lines``) have null ``_raw`` and ``_row``;
+    malformed ones carry their whole input row (``_raw``) and a row id (``_row``, from
+    the scan position) with null words and zero counts. Summing per
+    (``_raw``, ``_row``, trigram) merges the fragments and keeps every malformed line
+    as a group of its own, so one scan yields both the merged counts and the
+    quarantine.
+    """
+    line = F.col("line")
+    fields = [F.regexp_extract(line, STRICT_COUNTS_LINE, i) for i in range(1, 6)]
+    r0, r1 = parse_digits_long(fields[3]), parse_digits_long(fields[4])
+    good = line.rlike(STRICT_COUNTS_LINE) & r0.isNotNull() & r1.isNotNull()
+    zero = F.lit(0).cast("bigint")
+    return raw.select(
+        F.when(~good, F.struct(*[F.col(c) for c in raw.columns])).alias("_raw"),
+        F.when(~good, F.monotonically_increasing_id()).alias("_row"),
+        F.when(good, fields[0]).alias("w1"),
+        F.when(good, fields[1]).alias("w2"),
+        F.when(good, fields[2]).alias("w3"),
+        F.when(good, r0).otherwise(zero).alias("r0"),
+        F.when(good, r1).otherwise(zero).alias("r1"),
+    )
+
+
 def read_gram_pair_text(spark: SparkSession, path: str | list[str], a: str, b: str) -> DataFrame:
     """Read ``w1 w2 w3<TAB>a b`` lines (counts, joined or pooled layout); empty words allowed."""
     lines = read_lines(spark, path)

@@ -99,3 +99,17 @@ def test_one_scan_counting_equals_separate_passes(spark, odd_tables, policy):
     if policy == "quarantine":
         got = sorted(tuple(r) for r in spark.read.parquet(build.written["quarantine"]).collect())
         assert got == sorted(tuple(r) for r in cleaning.malformed_lines(lines).collect())
+
+
+def test_stored_counts_quarantine_in_the_same_scan(spark, odd_tables):
+    from heldout.sources import stage_text
+
+    raw = jobs.table(spark, odd_tables, "count_lines")
+    folder = run_folder(spark, "stored-one-scan")
+    merged = plan.read_stored_counts(raw, folder)
+    rows, bad = stage_text.parse_count_lines(raw)
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(
+        tuple(r) for r in counting.merge_partial_counts(rows).collect()
+    )
+    quarantined = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/quarantine").collect())
+    assert quarantined == sorted(tuple(r) for r in bad.collect())
