@@ -137,3 +137,12 @@ def test_line_numbers_across_many_splits(spark, folder):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert [p for p, _ in got] == list(range(1, 3001))
     assert [line for _, line in got] == [f"a b line {i:05d}\t0.5" for i in range(3000)]
+
+
+def test_stage_table_as_parquet(spark, folder):
+    counts = spark.createDataFrame(COUNTS, "w1 string, w2 string, w3 string, r0 bigint, r1 bigint")
+    stage_text.write_stage_table(counts, f"{folder}/counts_parquet", "counts", fmt="parquet")
+    back = spark.read.parquet(f"{folder}/counts_parquet")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(COUNTS)
+    with pytest.raises(ValueError):
+        stage_text.write_stage_table(counts, f"{folder}/nowhere", "unknown")
