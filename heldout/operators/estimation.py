@@ -41,6 +41,24 @@ def class_stats(counts: DataFrame) -> DataFrame:
     return frequency_class_stats(unpivot_folds(counts))
 
 
+def count_patterns(counts: DataFrame) -> DataFrame:
+    """Number of trigrams per count pattern (r0, r1): a small table that determines
+    the class statistics and every score."""
+    return counts.groupBy("r0", "r1").agg(F.count(F.lit(1)).alias("n_trigrams"))
+
+
+def class_stats_from_patterns(patterns: DataFrame) -> DataFrame:
+    """Class statistics from count patterns: n_r(f, r) adds the trigrams of the
+    patterns whose fold-f count is r, t_r(f, r) their other-fold counts."""
+    by_fold = patterns.select(
+        F.expr("stack(2, 0, r0, r1, 1, r1, r0) AS (fold, r, r_other)"), "n_trigrams"
+    )
+    return by_fold.groupBy("fold", "r").agg(
+        F.sum("n_trigrams").cast("bigint").alias("n_r"),
+        F.sum(F.col("n_trigrams") * F.col("r_other")).cast("bigint").alias("t_r"),
+    )
+
+
 def total_from_stats(stats: DataFrame) -> int:
     """N from the class table: the t_r of both folds add up to all occurrences."""
     return class_summary(stats)[0]
@@ -152,7 +170,11 @@ def class_scores(counts: DataFrame, stats: DataFrame, n: int) -> DataFrame:
     Grouping by the count pattern first (partial aggregation, a handful of keys)
     means the score is computed once per pattern, not once per trigram.
     """
-    patterns = counts.groupBy("r0", "r1").agg(F.count(F.lit(1)).alias("n_trigrams"))
+    return pattern_scores(count_patterns(counts), stats, n)
+
+
+def pattern_scores(patterns: DataFrame, stats: DataFrame, n: int) -> DataFrame:
+    """Pooled statistics and score of each count pattern (r0, r1, n_trigrams)."""
     s0 = checked_broadcast(
         stats.where(F.col("fold") == 0).select(F.col("r").alias("r0"), F.col("n_r").alias("_n0"), F.col("t_r").alias("_t0"))
     )

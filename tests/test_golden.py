@@ -120,3 +120,10 @@ def test_ranks_by_position_equal_window_ranks(spark, golden):
     window = {tuple(r)[:3]: r.rank for r in ranking.top_next_words(golden.model, 10).collect()}
     by_position = ranking.rank_by_position(golden.model.repartition(3), run_folder(spark, "golden-rank"))
     assert {tuple(r)[:3]: r.rank for r in by_position.collect()} == window
+
+
+def test_class_statistics_from_count_patterns(golden):
+    from heldout.operators import estimation
+
+    from_patterns = estimation.class_stats_from_patterns(estimation.count_patterns(golden.counts))
+    assert sorted(tuple(r) for r in from_patterns.select("fold", "r", "n_r", "t_r").collect()) == STATS
