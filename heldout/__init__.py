@@ -12,6 +12,8 @@ Modules:
 - ``heldout.sources``    corpus readers and the stage tables' text layouts (read and write)
 - ``heldout.plans``      end-to-end jobs that write every stage of a build
 - ``heldout.streaming``  counts, model and cleaning reports kept current as corpus files land
+- ``heldout.cli``        command line for ``spark-submit``
+- ``heldout.workspace``  run folders under the session's checkpoint location, written tables
 """
 
 __version__ = "0.1.0"
