@@ -57,3 +57,14 @@ def test_counting_with_quarantine_scans_the_lines_once(spark, small_tables):
     assert text.count("FileScan parquet") == 1
     assert text.count("Exchange hashpartitioning") == 1
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_document_counting_and_ranking_stay_in_the_jvm(spark, small_tables, build):
+    from heldout.operators import documents
+
+    docs = jobs.table(spark, small_tables, "documents")
+    counted = plan_text(counting.count_by_fold(documents.folded_document_positions(docs)))
+    ranked = plan_text(ranking.top_next_words(build.model, 5))
+    for text in (counted, ranked):
+        assert not any(node in text for node in PYTHON_NODES)
+    assert counted.count("Exchange hashpartitioning") == 1
