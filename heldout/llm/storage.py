@@ -37,3 +37,14 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+
+
+def in_id_order(docs: DataFrame, partition_bytes: int) -> DataFrame:
+    """``(doc_id, text, part)`` range-partitioned and sorted by doc_id, in parts of about ``partition_bytes``.
+
+    A null text becomes the empty one; null doc_ids come first, rows of equal doc_id follow by text.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    dealt = docs.repartitionByRange(size // partition_bytes + 1, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    return dealt.withColumn("part", F.spark_partition_id())
