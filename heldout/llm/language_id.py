@@ -55,7 +55,7 @@ class Direction:
 
     def gradients(self, chars: np.ndarray, mask: np.ndarray, trace: list, d_out: np.ndarray) -> list[np.ndarray]:
         """Backpropagation through time: gradients of the two weight tables."""
-        d_inputs, d_recurrent = np.zeros_like(self.inputs), np.zeros_like(self.recurrent)
+        d_inputs, d_recurrent, d_rows = np.zeros_like(self.inputs), np.zeros_like(self.recurrent), []
         d_state = np.zeros_like(d_out[0])
         for t, before, update, reset, candidate, u in reversed(trace):
             d_state = d_state + d_out[t]
@@ -64,9 +64,13 @@ class Direction:
             d_update = d_new * (before - candidate) * update * (1 - update)
             d_reset = d_candidate * u * reset * (1 - reset)
             d_u = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
-            np.add.at(d_inputs, chars[t], np.concatenate([d_update, d_reset, d_candidate], axis=1))
+            d_rows.append(np.concatenate([d_update, d_reset, d_candidate], axis=1))
             d_recurrent += before.T @ d_u
             d_state = d_state * ~mask[t] + d_new * update + d_u @ self.recurrent.T
+        read = np.concatenate([chars[t] for t, *_ in reversed(trace)])
+        order = np.argsort(read, kind="stable")
+        seen, first = np.unique(read[order], return_index=True)
+        d_inputs[seen] = np.add.reduceat(np.concatenate(d_rows)[order], first)
         return [d_inputs, d_recurrent]
 
 
@@ -78,7 +82,7 @@ class LanguageModel:
     weights: list[np.ndarray]  # forward inputs and recurrent, backward inputs and recurrent, output, bias
 
     @classmethod
-    def train(cls, words: list[str], labels: list[str], counts: np.ndarray, hidden: int = 24, steps: int = 700, batch: int = 384, seed: int = 7) -> LanguageModel:
+    def train(cls, words: list[str], labels: list[str], counts: np.ndarray, hidden: int = 24, steps: int = 350, batch: int = 384, seed: int = 7) -> LanguageModel:
         """Fit to words with the language and number of occurrences of each; languages weigh alike."""
         languages = sorted(set(labels))
         rng = np.random.default_rng(seed)
@@ -110,7 +114,7 @@ class LanguageModel:
         )
         d_scores = np.exp(self._log_probabilities(states))
         d_scores[:, np.arange(len(label)), label] -= 1
-        d_scores *= mask / mask.sum()
+        d_scores *= mask / d_scores.dtype.type(mask.sum())
         d_states = d_scores @ self.weights[4].T
         h = states.shape[2] // 2
         flat = d_scores.reshape(-1, d_scores.shape[2])
