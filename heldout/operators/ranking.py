@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heldout.operators.estimation import checked_broadcast
-from heldout.workspace import materialize, run_folder
+from heldout.operators.estimation import checked_broadcast, estimated_bytes
+from heldout.workspace import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, materialize, run_folder
 
 GRAM = ["w1", "w2", "w3"]
 PAIR = ["w1", "w2"]
@@ -62,25 +62,25 @@ def requested_pairs(contexts: DataFrame) -> DataFrame:
     return contexts.where(F.col("w1").isNotNull() & F.col("w2").isNotNull()).select(*PAIR).distinct()
 
 
-def restrict_to_pairs(model: DataFrame, pairs: DataFrame, pairs_path: str) -> DataFrame:
-    """Model rows of the given pairs.
+def top_words_of_pairs(model: DataFrame, pairs: DataFrame, k: int, work: str) -> DataFrame:
+    """The k best continuations of the given word pairs, with ``rank``; tables go under ``work``.
 
-    The pair list is written once and counted: up to the broadcast limit it is
-    broadcast and the model is filtered map-side (a semi join without shuffling the
-    model); beyond it Spark runs a sort-merge semi join, whose adaptive skew handling
-    splits a hot pair's model rows over several tasks.
+    The pair list is written once and counted. Up to the broadcast limit the model is
+    filtered by it in the map tasks and then ranked. Beyond it every pair is ranked
+    first, at most k rows of each leaving a map task, and written; the join then
+    meets at most k rows per pair, so a hot pair is never gathered in one task.
     """
-    stored = materialize(pairs, pairs_path)
-    return model.join(checked_broadcast(stored), PAIR, "left_semi")
+    stored = materialize(pairs, f"{work}/pairs")
+    if stored.count() <= BROADCAST_ROW_LIMIT and estimated_bytes(stored) <= BROADCAST_BYTE_LIMIT:
+        return top_next_words(model.join(F.broadcast(stored), PAIR, "left_semi"), k, f"{work}/ranking")
+    ranked = materialize(top_next_words(model, k, f"{work}/ranking"), f"{work}/all_ranked")
+    return ranked.join(stored, PAIR, "left_semi")
 
 
 def predict_next_words(model: DataFrame, contexts: DataFrame, k: int = DEFAULT_K, work: str | None = None) -> DataFrame:
     """Top k continuations of each distinct requested word pair; unknown pairs give no rows."""
-    pairs = requested_pairs(contexts)
-    if work is not None:
-        model = restrict_to_pairs(model, pairs, f"{work}/requested_pairs")
-    ranked = top_next_words(model, k, work)
-    return ranked.join(pairs, PAIR, "left_semi").select(*GRAM, "prob", "rank")
+    work = work or run_folder(model.sparkSession, "predict-next-words")
+    return top_words_of_pairs(model, requested_pairs(contexts), k, work).select(*GRAM, "prob", "rank")
 
 
 def request_limit(default_k: int = DEFAULT_K):
@@ -105,7 +105,7 @@ def answer_requests(model: DataFrame, requests: DataFrame, work: str, default_k:
     if max_k is None:
         return spark.createDataFrame([], "request_id bigint, rank bigint, w3 string, prob double")
     pairs = asked.select(*PAIR).distinct()
-    ranked = top_next_words(restrict_to_pairs(model, pairs, f"{work}/pairs"), int(max_k), f"{work}/ranking")
+    ranked = top_words_of_pairs(model, pairs, int(max_k), work)
     ranked = materialize(ranked, f"{work}/ranked")
     wanted = asked.select(*PAIR, "_k").distinct()
     answers = ranked.join(checked_broadcast(materialize(wanted, f"{work}/wanted")), PAIR).where(F.col("rank") <= F.col("_k"))

@@ -252,9 +252,12 @@ def busiest_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row of totals that must agree in a finished build, for a release check."""
+    """One row of totals that must agree in a finished build, for a release check.
+
+    N comes from the cleaned lines, not from the build, so that lost counts show.
+    """
     build = corpus_counts(spark, tables_dir, "invariants")
-    return reports.model_invariants(build.counts, build.stats, build.model, build.n)
+    return reports.model_invariants(build.counts, build.stats, build.model, corpus_total(spark, tables_dir).first()["n"])
 
 
 def stage_volume_report(spark: SparkSession, tables_dir: str) -> DataFrame:
