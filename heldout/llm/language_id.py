@@ -23,6 +23,12 @@ UNDETERMINED = "und"
 LONGEST = 32  # bytes read in one go; a longer word is read in several parts
 
 
+def in_parts(word: str) -> list[bytes]:
+    """A word's bytes, in parts that are read in one go."""
+    data = word.encode("utf-8", "replace")
+    return [data[at : at + LONGEST] for at in range(0, len(data), LONGEST)]
+
+
 def to_matrix(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of words of up to LONGEST bytes as (time, word), padded with zeros, and their lengths."""
     sizes = np.array([len(w) for w in words])
@@ -90,8 +96,9 @@ class LanguageModel:
         model = cls(languages, [rng.normal(0, 0.15, s).astype(np.float32) for s in shapes])
         if len(languages) < 2:
             return model
-        data = [w.encode("utf-8", "replace")[:LONGEST] or b"\0" for w in words]
-        label = np.searchsorted(languages, labels)
+        parts = [in_parts(w) or [b"\0"] for w in words]
+        data, sizes = [p for own in parts for p in own], [len(own) for own in parts]
+        label, counts = np.repeat(np.searchsorted(languages, labels), sizes), np.repeat(counts, sizes)
         chance = counts / np.bincount(label, counts)[label]
         chance = np.cumsum(chance / chance.sum())
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights]
@@ -134,10 +141,9 @@ class LanguageModel:
         """For each word the sum of its positions' log probabilities by language, and its number of positions."""
         parts, owner = [], []
         for i, word in enumerate(words):
-            data = word.encode("utf-8", "replace")
-            for at in range(0, len(data), LONGEST):
-                parts.append(data[at : at + LONGEST])
-                owner.append(i)
+            own = in_parts(word)
+            parts += own
+            owner += [i] * len(own)
         out = np.zeros((len(words), len(self.languages) + 1), dtype=np.float32)
         by_size, owner = np.argsort([len(p) for p in parts], kind="stable"), np.array(owner)
         for at in range(0, len(parts), 2048):

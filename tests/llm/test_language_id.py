@@ -32,6 +32,11 @@ def test_backpropagation_equals_finite_differences():
         assert abs((high - low) / 2e-2 - g[i]) < 2e-2 * abs(g[i]) + 1e-4
 
 
+def test_training_reads_long_words_to_their_end():
+    model = LanguageModel.train(["a" * 32 + "b" * 40, "a" * 32 + "c" * 40], ["x", "y"], np.ones(2), steps=60)
+    assert [language for language, _ in Reader(model).read(["bbbb", "cccc"])] == ["x", "y"]
+
+
 def test_held_out_accuracy(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
