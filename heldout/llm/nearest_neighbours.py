@@ -3,7 +3,7 @@
 Vectors are kept in posting lists around centroids that are fitted to hold similar numbers of
 vectors. A vector near a border is listed under several centroids. A query finds its centroids
 over an in-memory neighbour graph and reads the lists whose distance is within a ratio of the
-nearest one's, so easy queries read few lists and hard ones many. Inner products become
+nearest one's, and a quarter of all at least: in many dimensions neighbours are spread over a share of the lists. Inner products become
 distances through one more dimension that gives all vectors the same length.
 
 Equal vectors are searched once, whatever their number, and lists and their queries are dealt
@@ -87,18 +87,28 @@ class CentroidGraph:
             pool, far, done = (np.take_along_axis(x, best, axis=1) for x in (pool, far, done))
         return pool, far
 
-    def lists_of(self, vectors: np.ndarray, ratio: float, most: int, spread: bool, query: bool) -> list[list[int]]:
-        """Lists within ``ratio`` times the nearest distance: for queries eight at least, with ``spread`` none that a chosen centroid covers."""
-        pool, far = self.search(lengthen(vectors, self.length, query), most)
+    def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``search``; where so wide a walk could visit every centroid, all distances are taken at once."""
+        if beam * self.links.shape[1] < len(self.centroids):
+            return self.search(points, beam)
+        far = _distances(points, self.centroids)
+        pool = np.argsort(far, axis=1, kind="stable")[:, :beam]
+        return pool, np.take_along_axis(far, pool, axis=1)
+
+    def lists_of(self, vectors: np.ndarray, ratio: float, beam: int, most: int, spread: bool, query: bool) -> list[list[int]]:
+        """Up to ``most`` lists, of the ``beam`` nearest, within ``ratio`` times the nearest distance: for queries eight and a quarter of all at least, with ``spread`` none that a chosen centroid covers."""
+        pool, far = self.nearest(lengthen(vectors, self.length, query), beam)
         near = far <= ratio * far[:, :1] + 1e-12
-        near[:, : 8 if query else 1] = True
+        near[:, : max(8, -(-len(self.centroids) // 4)) if query else 1] = True
         near &= np.isfinite(far)
         if not spread:
-            return [p[n].tolist() for p, n in zip(pool, near)]
+            return [p[n][:most].tolist() for p, n in zip(pool, near)]
         out = []
         for own, dist, ok in zip(pool, far, near):
             chosen = [own[0]]
             for c, d in zip(own[1:][ok[1:]], dist[1:][ok[1:]]):
+                if len(chosen) == most:
+                    break
                 if ((self.centroids[chosen] - self.centroids[c]) ** 2).sum(axis=1).min() > d * d / 4:
                     chosen.append(c)
             out.append([int(c) for c in chosen])
@@ -147,7 +157,8 @@ def nearest_neighbours(
 
     ``vectors`` holds ``vec_id`` and ``embedding``; other columns are ignored, unusable vectors take no part, and
     rows repeated in full count once. Centroids are fitted on the ``32 * lists`` vectors of smallest hash; every
-    vector is listed, under up to ``copies`` centroids. Returns ``query_id``, ``rank``, ``vec_id``, ``score``.
+    vector is listed, under up to ``copies`` of the ``beam`` nearest centroids. A query reads up to ``beam`` lists,
+    or half of all if that is more. Returns ``query_id``, ``rank``, ``vec_id``, ``score``.
     """
     spark, run = vectors.sparkSession, Run(vectors.sparkSession, "neighbours")
     rows = run.save(usable_vectors(vectors).distinct().withColumn("h", F.xxhash64("v")), "vectors")
@@ -164,18 +175,19 @@ def nearest_neighbours(
     length = float(np.sqrt(classes.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()[0]))
     graph = spark.sparkContext.broadcast(CentroidGraph.fit(sample, lists, length))
 
-    def listed(df: DataFrame, ratio: float, most: int, spread: bool, query: bool) -> DataFrame:
+    def listed(df: DataFrame, ratio: float, beam: int, most: int, spread: bool, query: bool) -> DataFrame:
         def find(batches):
             for b in batches:
                 for part in (b.slice(i, 1024) for i in range(0, b.num_rows, 1024)):
-                    found = graph.value.lists_of(_matrix(part.column(1)), ratio, most, spread, query)
+                    found = graph.value.lists_of(_matrix(part.column(1)), ratio, beam, most, spread, query)
                     yield pa.record_batch([part.column(0), part.column(1), pa.array(found, pa.list_(pa.int64()))], names=["class", "v", "lists"])
 
         placed = df.select("class", "v").mapInArrow(find, "class long, v array<double>, lists array<long>")
         return placed.select("class", "v", F.explode("lists").alias("list"))
 
-    posted = run.save(listed(classes, copy_ratio, copies, True, False), "lists")
-    wanted = run.save(listed(classes.join(asked.select("class").distinct(), "class", "left_semi"), read_ratio, beam, False, True), "wanted")
+    posted = run.save(listed(classes, copy_ratio, beam, copies, True, False), "lists")
+    read = max(beam, -(-lists // 2))
+    wanted = run.save(listed(classes.join(asked.select("class").distinct(), "class", "left_semi"), read_ratio, read, read, False, True), "wanted")
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))

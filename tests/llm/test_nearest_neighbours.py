@@ -52,6 +52,13 @@ def test_many_lists_keep_recall(spark):
     got = results(nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=10, list_size=100, block_rows=64))
     assert recall(got, brute_force(rows, lambda i: i % 20 == 0, 10)) >= 0.9
 
+def test_hundreds_of_lists_keep_recall_on_unit_vectors(spark):
+    data = np.random.default_rng(5).normal(size=(24_000, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(data / np.sqrt((data**2).sum(axis=1))[:, None])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = results(nearest_neighbours(df, F.col("vec_id") % 400 == 0, list_size=40))
+    assert recall(got, brute_force(rows, lambda i: i % 400 == 0, 20)) >= 0.9
+
 
 def test_copies_ties_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
