@@ -57,6 +57,16 @@ def filter_alphabet(trigrams: DataFrame, alphabet: str = HEBREW) -> DataFrame:
     return trigrams.where(only_letters(F.concat("w1", "w2", "w3"), alphabet))
 
 
+def latest_records(lines: DataFrame) -> DataFrame:
+    """Every record (shard, seq_key) once, with its line from the latest delivery that holds it.
+
+    Copies within a delivery and lines that a later one replaced go; a record that only an earlier delivery holds stays.
+    Each task keeps the latest line of a record before the one shuffle, which record keys spread evenly.
+    """
+    latest = F.max(F.struct("landed_at", "line")).alias("latest")
+    return lines.groupBy("shard", "seq_key").agg(latest).select("seq_key", "latest.line", "shard", "latest.landed_at")
+
+
 def clean_records(lines: DataFrame, alphabet: str = HEBREW, line_col: str = "line") -> DataFrame:
     """Records that pass arity and alphabet, with a readable count: the corpus to score."""
     passed = filter_alphabet(filter_arity(load_ngram_records(lines, line_col)), alphabet)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import HEBREW
@@ -87,20 +87,20 @@ def fold_balance(folded: DataFrame) -> DataFrame:
     )
 
 
-def keyed_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
-    """Cleaned rows as (``_raw``, ``_row``, w1, w2, w3, r0, r1), before any aggregation.
+def keyed_records(records: DataFrame, raw: list[Column], alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
+    """Typed records (ngram, unit, occurrences) as (``_raw``, ``_row``, w1, w2, w3, r0, r1), before any aggregation.
 
     Readable rows have null ``_raw`` and ``_row`` and their occurrences in r0 or r1 by
     fold. Rows that pass both cleaning filters but whose count cannot be read carry
-    their whole raw row (``_raw``) and a row id (``_row``, from the scan position, so
+    the ``raw`` columns (``_raw``) and a row id (``_row``, from the scan position, so
     a re-run task gives the same ids), with zero counts.
     """
-    passed = filter_alphabet(filter_arity(load_ngram_records(lines)), alphabet)
+    passed = filter_alphabet(filter_arity(records), alphabet)
     bad = F.col("occurrences").isNull()
     occ = F.coalesce(F.col("occurrences"), F.lit(0).cast("bigint"))
     zero = F.lit(0).cast("bigint")
     return assign_folds(passed, seed).select(
-        F.when(bad, F.struct(*[F.col(c) for c in lines.columns])).alias("_raw"),
+        F.when(bad, F.struct(*raw)).alias("_raw"),
         F.when(bad, F.monotonically_increasing_id()).alias("_row"),
         "w1",
         "w2",
@@ -110,6 +110,11 @@ def keyed_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 4
     )
 
 
+def keyed_with_malformed(lines: DataFrame, alphabet: str = HEBREW, seed: int = 42) -> DataFrame:
+    """Raw lines cleaned and keyed as by ``keyed_records``; malformed rows carry their whole raw row."""
+    return keyed_records(load_ngram_records(lines), [F.col(c) for c in lines.columns], alphabet, seed)
+
+
 def sum_keyed(keyed: DataFrame) -> DataFrame:
     """Sum r0 and r1 per (``_raw``, ``_row``, trigram): counts for readable rows, one
     group per malformed row."""

@@ -18,15 +18,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import HEBREW, UNICODE_LETTERS
-from heldout.operators.cleaning import clean_records, malformed_lines
+from heldout.operators.cleaning import clean_records, latest_records
 from heldout.operators.counting import (
     assign_folds,
     count_by_fold,
     count_with_malformed,
+    keyed_records,
     keyed_with_malformed,
     merge_partial_counts,
     sum_keyed,
@@ -38,8 +39,10 @@ from heldout.operators.estimation import (
     pool_counts,
     class_summary,
     score_counts,
+    score_expr,
     unpivot_folds,
 )
+from heldout.sources.corpus import read_sequence_records, type_corpus_records
 from heldout.sources.stage_text import (
     keyed_count_lines,
     write_counts_text,
@@ -73,6 +76,13 @@ class CorpusBuild:
     def pooled(self) -> DataFrame:
         return pool_counts(self.counts, self.stats, class_rows=self.class_rows)
 
+    @property
+    def scored_counts(self) -> DataFrame:
+        """The model with the counts behind each score: w1, w2, w3, r0, r1, prob."""
+        pooled = pool_counts(self.counts, self.stats, ["r0", "r1"], self.class_rows)
+        prob = score_expr(F.lit(self.n), F.col("n_sum"), F.col("t_sum"))
+        return pooled.select("w1", "w2", "w3", "r0", "r1", prob.alias("prob"))
+
     @property
     def joined(self) -> DataFrame:
         return join_class_stats(unpivot_folds(self.counts), self.stats)
@@ -126,7 +136,12 @@ def count_corpus_lines(
     if on_malformed == "drop":
         folded = assign_folds(clean_records(lines, alphabet), seed)
         return counts_and_stats(count_by_fold(folded), folder)
-    counted = materialize(count_with_malformed(lines, alphabet, seed), f"{folder}/counted")
+    return _split_counted(count_with_malformed(lines, alphabet, seed), folder, on_malformed)
+
+
+def _split_counted(counted: DataFrame, folder: str, on_malformed: str) -> CorpusBuild:
+    """Write counts and malformed rows, which come from one aggregation, and tell them apart."""
+    counted = materialize(counted, f"{folder}/counted")
     bad = counted.where(F.col("_raw").isNotNull()).select("_raw.*")
     written = {}
     q = handle_malformed(bad, f"{folder}/quarantine", on_malformed)
@@ -136,6 +151,38 @@ def count_corpus_lines(
     return counts_and_stats(counts, folder, written, stored=True)
 
 
+def build_from_corpus_table(
+    table: DataFrame, folder: str, alphabet: str = HEBREW, seed: int = 42, on_malformed: str = "quarantine"
+) -> CorpusBuild:
+    """The whole corpus job from a typed corpus table (see ``type_corpus_records``) instead of raw lines."""
+    records = table.withColumn("occurrences", F.col("match_count"))
+    raw = [F.col("seq_key"), F.col("malformed").alias("line"), F.col("shard")]
+    build = _split_counted(sum_keyed(keyed_records(records, raw, alphabet, seed)), folder, on_malformed)
+    write_counting_outputs(build)
+    return export_scoring_stages(build)
+
+
+def model_from_sequence_files(
+    spark: SparkSession, path: str, folder: str, alphabet: str = HEBREW, seed: int = 42, on_malformed: str = "quarantine"
+) -> CorpusBuild:
+    """Convert sequence files once into a typed corpus table (``corpus`` in ``folder``) and build the model from it."""
+    table = materialize(type_corpus_records(read_sequence_records(spark, path)), f"{folder}/corpus")
+    build = build_from_corpus_table(table, folder, alphabet, seed, on_malformed)
+    build.written["corpus"] = f"{folder}/corpus"
+    return build
+
+
+def correct_redelivered_counts(
+    lines: DataFrame, folder: str, alphabet: str = HEBREW, seed: int = 42, on_malformed: str = "quarantine"
+) -> CorpusBuild:
+    """Counts and scores in which every record counts once, however often its shard file was delivered.
+
+    A record counts with its latest line, or not at all if that line is rejected. Delivering any file again
+    unchanged alters nothing. Writes the corrected counts and the quarantine as ``count_corpus_lines`` does.
+    """
+    return count_corpus_lines(latest_records(lines), folder, alphabet, seed, on_malformed)
+
+
 def write_counting_outputs(build: CorpusBuild) -> CorpusBuild:
     """The counting job's side outputs: counts in text layout and the total file."""
     spark = build.counts.sparkSession

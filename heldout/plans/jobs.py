@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import HEBREW
-from heldout.operators import cleaning, counting, documents, estimation, ranking, reports
+from heldout.operators import cleaning, counting, documents, estimation, evaluation, ranking, reports
 from heldout.plans import build as plan
 from heldout.sources import stage_text
 from heldout.sources.corpus import ingest_corpus_table as typed_corpus
@@ -404,3 +404,34 @@ def documents_build_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "prob_sum": prob_sum,
     }
     return reports.one_row(spark, values, PROFILE_SCHEMA)
+
+
+# ---------------------------------------------------------------- deliveries and releases
+
+
+def correct_redelivered_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and scores of the corpus in which records delivered again count once."""
+    build = plan.correct_redelivered_counts(corpus(spark, tables_dir), run_folder(spark, "corrected"))
+    return build.scored_counts
+
+
+def class_table_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency classes per fold, trigrams and occurrences after each landing time."""
+    return evaluation.class_table_growth(corpus(spark, tables_dir), run_folder(spark, "class-growth"))
+
+
+def next_word_accuracy(spark: SparkSession, tables_dir: str, test_year: str = "2008") -> DataFrame:
+    """How a model of all other years predicts the records of the test year."""
+    return evaluation.next_word_accuracy(corpus(spark, tables_dir), run_folder(spark, "accuracy"), test_year)
+
+
+def split_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range of each trigram's score, and how often it is among the five best, under ten splits."""
+    found = evaluation.split_sensitivity(corpus(spark, tables_dir), run_folder(spark, "sensitivity"))
+    return found.withColumnRenamed("n_top", "n_top5")
+
+
+def compare_model_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs of the stored counts' model and the corpus model, with their likeliest next words."""
+    old, new = stored_build(spark, tables_dir, "old-release"), corpus_counts(spark, tables_dir, "new-release")
+    return evaluation.compare_models(old.model, new.model)

@@ -268,6 +268,53 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM doc_records) AS n_records,
 """
 )
 
+# ---------------------------------------------------------------- deliveries and releases
+
+CORRECTED_COUNTS_SQL = (
+    """WITH latest AS (
+  SELECT shard, seq_key, max(landed_at) AS landed_at, arg_max(line, landed_at) AS line FROM gram_lines GROUP BY shard, seq_key),
+"""
+    + fragment("corpus_cte").replace("FROM gram_lines", "FROM latest")
+    + ",\n"
+    + fragment("scoring_cte")
+    + "\nSELECT w1, w2, w3, r0, r1, prob FROM counts JOIN model USING (w1, w2, w3)"
+)
+CLASS_GROWTH_SQL = "WITH " + fragment("corpus_cte") + ",\n" + fragment("class_table_growth")
+SPLIT_SENSITIVITY_SQL = "WITH " + fragment("corpus_cte") + ",\n" + fragment("split_sensitivity")
+ACCURACY_SQL = (
+    "WITH "
+    + ",\n".join([fragment("corpus_cte").replace("counts AS (", "all_counts AS ("), fragment("next_word_accuracy"), fragment("scoring_cte")])
+    + ", "
+    + RANKED
+    + """
+, outcomes AS (
+  SELECT t.occurrences, CASE WHEN r.rank <= 5 THEN CAST(r.rank AS VARCHAR) WHEN r.rank IS NOT NULL THEN 'lower'
+         WHEN p.w1 IS NOT NULL THEN 'unseen_word' ELSE 'unknown_pair' END AS outcome
+  FROM tested t LEFT JOIN ranked r USING (w1, w2, w3) LEFT JOIN (SELECT DISTINCT w1, w2 FROM model) p ON p.w1 = t.w1 AND p.w2 = t.w2)
+SELECT l.outcome, CAST(count(o.outcome) AS BIGINT) AS n_records, CAST(coalesce(sum(o.occurrences), 0) AS BIGINT) AS occurrences,
+       coalesce(sum(o.occurrences), 0) / NULLIF(CAST((SELECT sum(occurrences) FROM tested) AS DOUBLE), 0) AS share
+FROM (VALUES ('1'), ('2'), ('3'), ('4'), ('5'), ('lower'), ('unseen_word'), ('unknown_pair')) l(outcome)
+LEFT JOIN outcomes o ON o.outcome = l.outcome GROUP BY l.outcome
+"""
+)
+RELEASES_SQL = f"""
+WITH old_model AS ({STORED_MODEL_SQL}), new_model AS ({CORPUS_MODEL_SQL}),
+both_models AS (SELECT 'old' AS release, * FROM old_model UNION ALL SELECT 'new', * FROM new_model),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY release, w1, w2 ORDER BY prob DESC NULLS LAST, w3) AS rank FROM both_models),
+firsts AS (
+  SELECT w1, w2, max(w3) FILTER (WHERE release = 'old' AND rank = 1) AS old_next,
+         max(w3) FILTER (WHERE release = 'new' AND rank = 1) AS new_next
+  FROM ranked GROUP BY w1, w2),
+shared AS (
+  SELECT w1, w2, count(*) AS n FROM (
+    SELECT w1, w2, w3 FROM ranked WHERE rank <= 5 GROUP BY w1, w2, w3 HAVING count(*) = 2) GROUP BY w1, w2)
+SELECT f.w1, f.w2, old_next, new_next, CAST(coalesce(n, 0) AS BIGINT) AS n_common,
+       CASE WHEN old_next IS NULL THEN 'added' WHEN new_next IS NULL THEN 'dropped'
+            WHEN old_next = new_next THEN 'same' ELSE 'changed' END AS status
+FROM firsts f LEFT JOIN shared s ON s.w1 = f.w1 AND s.w2 = f.w2
+"""
+
 
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state exactly."""
@@ -316,4 +363,9 @@ def reference_queries() -> dict[str, str]:
         "model_from_documents": DOCUMENTS_MODEL_SQL,
         "top_next_words_documents": DOCUMENTS_TOP_SQL,
         "documents_build_profile": DOCUMENTS_PROFILE_SQL,
+        "correct_redelivered_counts": CORRECTED_COUNTS_SQL,
+        "class_table_growth": CLASS_GROWTH_SQL,
+        "next_word_accuracy": ACCURACY_SQL,
+        "split_sensitivity": SPLIT_SENSITIVITY_SQL,
+        "compare_model_releases": RELEASES_SQL,
     }

@@ -3,6 +3,7 @@
 A build saves each stage in its text layout; a run that stopped can start again
 from the latest stage it finished instead of re-reading the corpus:
 
+- from the counts alone: class statistics, scores and the sorted model
 - from counts and class statistics (read as one bag and told apart by key): join
 - from the joined table: pool each trigram's two lines
 - from the pooled table and the total file: score and export the sorted model
@@ -24,8 +25,10 @@ from heldout.operators.estimation import (
     score_trigrams,
     unpivot_folds,
 )
+from heldout.plans.build import CorpusBuild, counts_and_stats, export_scoring_stages
 from heldout.sources.stage_text import (
     parse_stats_lines,
+    read_counts_text,
     read_joined_text,
     read_pooled_text,
     read_total_file,
@@ -51,6 +54,16 @@ def split_stage_bag(bag: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, parse_stats_lines(stats_part)
 
 
+def resume_from_counts_text(spark: SparkSession, counts_dir: str, folder: str) -> CorpusBuild:
+    """Class table, scores and sorted model from the counts text that a build saved itself.
+
+    Every line counts, also one with empty words or negative counts. The counts are one row per trigram already, so
+    nothing is merged. Stored counts of other runs, which come in fragments and with damaged lines, go through
+    ``build.resume_from_counts`` instead.
+    """
+    return export_scoring_stages(counts_and_stats(read_counts_text(spark, counts_dir), folder))
+
+
 def resume_from_stats(spark: SparkSession, counts_dir: str, stats_dir: str, folder: str) -> DataFrame:
     """Join saved counts to saved class statistics: two rows per trigram; writes the joined text."""
     counts, stats = split_stage_bag(union_stage_tables(spark, [counts_dir, stats_dir]))

@@ -7,6 +7,7 @@ only the final model export has to end up as one file (``write_model_text``).
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,10 +103,10 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True) -> N
     """Export the model sorted as published: word pair ascending, best continuation first.
 
     The sort is a parallel range-partitioned sort whose part files, in name order,
-    hold consecutive ranges. With ``single_file`` the parts are then joined into
-    the one file ``path``: a metadata-only ``concat`` where the file system offers
-    it (HDFS), otherwise a byte copy of the parts in order inside the JVM. The
-    part folder is removed afterwards; it was created by this call.
+    hold consecutive ranges. With ``single_file`` they are then joined into the one
+    file ``path``: a metadata-only ``concat`` where the file system offers it (HDFS),
+    otherwise a byte copy, after which the sorted parts stay in ``<path>.parts``
+    for readers that want to read in parallel.
     """
     lines = model_lines(model.orderBy(*model_order()))
     if not single_file:
@@ -117,37 +118,47 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True) -> N
 
 
 def concat_parts(spark: SparkSession, parts_dir: str, target: str) -> None:
-    """Join the ``part-*`` files of ``parts_dir``, in name order, into the file ``target``."""
+    """Join the ``part-*`` files of ``parts_dir``, in name order, into the file ``target``.
+
+    The folder goes when its parts have become the file, and stays when they were copied.
+    """
     jvm = spark.sparkContext._jvm
     fs, folder = hadoop_fs(spark, parts_dir)
     statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{parts_dir}/part-*"))
     parts = sorted((s.getPath() for s in statuses), key=lambda p: p.getName())
     _, target_path = hadoop_fs(spark, target)
-    joined = False
-    if parts:
-        first = parts[0]
-        try:
-            rest = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
-            for i, p in enumerate(parts[1:]):
-                rest[i] = p
-            if len(parts) > 1:
-                fs.concat(first, rest)
-            joined = fs.rename(first, target_path)
-        except Exception:
-            joined = False
-    if not joined:
-        out = fs.create(target_path, False)
-        try:
-            conf = spark.sparkContext._jsc.hadoopConfiguration()
-            for p in parts:
-                stream = fs.open(p)
-                try:
-                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-                finally:
-                    stream.close()
-        finally:
-            out.close()
-    fs.delete(folder, True)
+    if parts and _joined_in_place(jvm, fs, parts):
+        if not fs.rename(parts[0], target_path):
+            raise OSError(f"could not move {parts[0]} to {target}")
+        fs.delete(folder, True)
+        return
+    out = fs.create(target_path, False)
+    try:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for p in parts:
+            stream = fs.open(p)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
+
+
+def _joined_in_place(jvm, fs, parts: list) -> bool:
+    """Append all parts to the first without copying; False where the file system can't."""
+    if len(parts) == 1:
+        return True
+    rest = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+    for i, p in enumerate(parts[1:]):
+        rest[i] = p
+    try:
+        fs.concat(parts[0], rest)
+    except Py4JJavaError as e:
+        if e.java_exception.getClass().getName() != "java.lang.UnsupportedOperationException":
+            raise
+        return False
+    return True
 
 
 # ---------------------------------------------------------------- readers
@@ -293,6 +304,14 @@ def read_lines_numbered(spark: SparkSession, path, work: str) -> DataFrame:
     )
 
 
+def read_model_positions(spark: SparkSession, path, work: str) -> DataFrame:
+    """Rows of a model file with ``position``, their line number from 1, to check that every line stands at its place."""
+    numbered = read_lines_numbered(spark, path, work)
+    key, value = split_key_value(F.col("line"))
+    words = [w.alias(name) for w, name in zip(parse_gram_key(key), GRAM)]
+    return numbered.select("position", *words, value.try_cast("double").alias("prob"))
+
+
 def union_stage_tables(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Counts and statistics files read as one bag of lines, each labelled by its kind.
 
