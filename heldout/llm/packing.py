@@ -87,55 +87,62 @@ def _byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(rest)) for b in range(256)]
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048, block_ids: int = 1 << 21, partition_bytes: int = 24 << 20) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048, block_ids: int = 1 << 18, partition_bytes: int = 24 << 20) -> DataFrame:
     """Pack ``docs (doc_id, text)``, in ascending doc_id order, into sequences of at most ``window`` ids.
 
     A null text is empty; ``end_id`` follows each document. Returns a row for each piece of a document:
     ``doc_id``, ``start`` (ids of the document before it), ``length``, ``ids`` (little-endian, 4 bytes each),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. Cuts are chosen for runs of
-    whole documents of about ``block_ids`` ids, so memory is bounded by that and the longest text.
+    ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. Cuts are chosen for about ``block_ids`` ids
+    at a time, so memory is bounded by that and the longest text; the last window of such a run stays open for the next.
     Sequence numbers ascend with the documents but leave gaps between partitions.
     """
     with open(tokenizer_file, "rb") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def pack(doc_ids: list, data: list[bytes], sequence: int) -> tuple[pa.RecordBatch, int]:
-        joined = b"".join(data)
+    def pack(held: list[tuple], sequence: int, to_the_end: bool) -> tuple[pa.RecordBatch, int, list[tuple]]:
+        """Windows of the documents ``(doc_id, ids, ids packed before)``, and what is left for the next run."""
+        joined = b"".join(d for _, d, _ in held)
         ids = np.frombuffer(joined, dtype="<u4")
-        sizes = np.array([len(d) // 4 for d in data], dtype=np.int64)
+        sizes, before = np.array([len(d) // 4 for _, d, _ in held]), np.array([n for _, _, n in held])
         doc_ends = np.cumsum(sizes)
         cuts = np.array(choose_cuts(*possible_cuts(ids, doc_ends, _ends_sentence(tokenizer.value), window), window))
-        piece_ends = np.union1d(doc_ends, cuts)
+        left = []
+        if not to_the_end and len(cuts) > 1:
+            cuts = cuts[:-1]
+            i = int(np.searchsorted(doc_ends, cuts[-1], side="right"))
+            doc_id, data, n = held[i]
+            packed = int(cuts[-1] - (doc_ends - sizes)[i])
+            left = [(doc_id, data[4 * packed :], n + packed), *held[i + 1 :]]
+        piece_ends = np.union1d(doc_ends[doc_ends <= cuts[-1]], cuts)
         starts = np.append(0, piece_ends[:-1])
         doc, seq = np.searchsorted(doc_ends, starts, side="right"), np.searchsorted(cuts, starts, side="right")
         view = memoryview(joined)
         columns = [
-            pa.array([doc_ids[d] for d in doc], pa.int64()),
-            pa.array(starts - (doc_ends - sizes)[doc]),
+            pa.array([held[d][0] for d in doc], pa.int64()),
+            pa.array(starts - (doc_ends - sizes - before)[doc]),
             pa.array(piece_ends - starts),
             pa.array([view[4 * a : 4 * b] for a, b in zip(starts.tolist(), piece_ends.tolist())], pa.binary()),
-            pa.array(sizes[doc]),
+            pa.array((sizes + before)[doc]),
             pa.array(seq + sequence),
             pa.array(starts - np.append(0, cuts)[seq]),
         ]
-        return pa.record_batch(columns, names=[c.split()[0] for c in SCHEMA.split(", ")]), sequence + len(cuts)
+        return pa.record_batch(columns, names=[c.split()[0] for c in SCHEMA.split(", ")]), sequence + len(cuts), left
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer.value)
-        doc_ids, data, held, sequence = [], [], 0, None
+        held, n, sequence = [], 0, None
         for b in batches:
             for doc_id, text, part in zip(*b.columns):
                 sequence = part.as_py() << 40 if sequence is None else sequence
-                doc_ids.append(doc_id.as_py())
-                data.append(encoder.encode(text.as_py()) + end)
-                held += len(data[-1]) // 4
-                if held >= block_ids:
-                    out, sequence = pack(doc_ids, data, sequence)
+                held.append((doc_id.as_py(), encoder.encode(text.as_py()) + end, 0))
+                n += len(held[-1][1]) // 4
+                if n >= block_ids:
+                    out, sequence, held = pack(held, sequence, False)
+                    n = sum(len(d) // 4 for _, d, _ in held)
                     yield out
-                    doc_ids, data, held = [], [], 0
         if held:
-            yield pack(doc_ids, data, sequence)[0]
+            yield pack(held, sequence, True)[0]
 
     return in_id_order(docs, partition_bytes).mapInArrow(run, SCHEMA)
 

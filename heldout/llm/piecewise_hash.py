@@ -139,7 +139,8 @@ def compare_with_next(docs: DataFrame, partition_bytes: int = 32 << 20) -> DataF
         if before is not None:
             yield _arrow([(before[0], None, None, before[2], None, None, part, "last", before[1])], schema)
 
-    dealt = docs.repartitionByRange(size // partition_bytes + 1, *order).sortWithinPartitions(*order)
+    # Spark places the bounds by a sample of these columns on its driver, so only the beginnings of texts are among them.
+    dealt = docs.repartitionByRange(size // partition_bytes + 1, order[0], F.substring("text", 1, 32)).sortWithinPartitions(*order)
     rows = run.save(dealt.withColumn("part", F.spark_partition_id()).mapInArrow(chain, schema), "chained")
     firsts = rows.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("following"))
     parts = sorted(r[0] for r in firsts.select("next_part").collect())

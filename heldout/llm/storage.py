@@ -46,5 +46,6 @@ def in_id_order(docs: DataFrame, partition_bytes: int) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    dealt = docs.repartitionByRange(size // partition_bytes + 1, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Spark places the bounds by a sample of these columns on its driver, so only the beginnings of texts are among them.
+    dealt = docs.repartitionByRange(size // partition_bytes + 1, "doc_id", F.substring("text", 1, 32)).sortWithinPartitions("doc_id", "text")
     return dealt.withColumn("part", F.spark_partition_id())

@@ -88,10 +88,11 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 100, archive_
         "headers",
     )
     originals = run.save(resolve_revisits(headers, min_payload), "originals")
-    size = headers.agg(F.sum(F.col("payload_bytes") + 600)).first()[0] or 0
+    average = headers.agg(F.avg(F.col("payload_bytes") + 600)).first()[0] or 1
     written = written or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = warc_records(pages, broadcast_if_small(originals, 200), written)
-    records.repartition(size // archive_bytes + 1).write.option("lineSep", END).text(path)
+    # Pages are written where they are read, without a shuffle; a task starts a new archive after so many records.
+    records.write.option("lineSep", END).option("maxRecordsPerFile", int(archive_bytes / average) + 1).text(path)
 
 
 def parse_archive(data: bytes | memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
