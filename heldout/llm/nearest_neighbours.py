@@ -2,9 +2,10 @@
 
 Vectors are kept in posting lists around centroids that are fitted to hold similar numbers of
 vectors. A vector near a border is listed under several centroids. A query finds its centroids
-over an in-memory neighbour graph and reads the lists whose distance is within a ratio of the
-nearest one's, and a quarter of all at least: in many dimensions neighbours are spread over a share of the lists. Inner products become
-distances through one more dimension that gives all vectors the same length.
+by walking an in-memory neighbour graph and reads the lists whose distance is within a ratio of the
+nearest one's. The width of the walk grows with the square root of the number of lists, so the share
+of lists that a query reads falls as a table grows. Inner products become distances through one more
+dimension that gives all vectors the same length.
 
 Equal vectors are searched once, whatever their number, and lists and their queries are dealt
 out in blocks, so neither a frequent vector nor a crowded list meets a task whole.
@@ -87,32 +88,17 @@ class CentroidGraph:
             pool, far, done = (np.take_along_axis(x, best, axis=1) for x in (pool, far, done))
         return pool, far
 
-    def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """As ``search``; where so wide a walk could visit every centroid, all distances are taken at once."""
-        if beam * self.links.shape[1] < len(self.centroids):
-            return self.search(points, beam)
-        far = _distances(points, self.centroids)
-        pool = np.argsort(far, axis=1, kind="stable")[:, :beam]
-        return pool, np.take_along_axis(far, pool, axis=1)
-
-    def lists_of(self, vectors: np.ndarray, ratio: float, beam: int, most: int, spread: bool, query: bool) -> list[list[int]]:
-        """Up to ``most`` lists, of the ``beam`` nearest, within ``ratio`` times the nearest distance: for queries eight and a quarter of all at least, with ``spread`` none that a chosen centroid covers."""
-        pool, far = self.nearest(lengthen(vectors, self.length, query), beam)
-        near = far <= ratio * far[:, :1] + 1e-12
-        near[:, : max(8, -(-len(self.centroids) // 4)) if query else 1] = True
-        near &= np.isfinite(far)
-        if not spread:
-            return [p[n][:most].tolist() for p, n in zip(pool, near)]
-        out = []
-        for own, dist, ok in zip(pool, far, near):
-            chosen = [own[0]]
-            for c, d in zip(own[1:][ok[1:]], dist[1:][ok[1:]]):
-                if len(chosen) == most:
-                    break
-                if ((self.centroids[chosen] - self.centroids[c]) ** 2).sum(axis=1).min() > d * d / 4:
-                    chosen.append(c)
-            out.append([int(c) for c in chosen])
-        return out
+    def lists_for_query(self, vectors: np.ndarray, ratio: float, beam: int) -> list[list[int]]:
+        """The lists to read: those within ``ratio`` times the nearest distance that a walk ``beam`` wide finds."""
+        pool, far = self.search(lengthen(vectors, self.length, query=True), beam)
+        return [p[d <= ratio * d[0]].tolist() for p, d in zip(pool, far)]
+
+    def lists_to_join(self, vectors: np.ndarray, ratio: float, copies: int) -> list[list[int]]:
+        """The lists that hold a vector: its nearest and, near a border, up to ``copies`` within ``ratio`` times that distance."""
+        far = _distances(lengthen(vectors, self.length), self.centroids)
+        pool = np.argsort(far, axis=1, kind="stable")[:, :copies]
+        far = np.take_along_axis(far, pool, axis=1)
+        return [p[d <= ratio * d[0] + 1e-12].tolist() for p, d in zip(pool, far)]
 
 
 def lengthen(vectors: np.ndarray, length: float, query: bool = False) -> np.ndarray:
@@ -151,14 +137,14 @@ HITS = "array<struct<score:double,class:bigint>>"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query, k: int = 20, list_size: int = 1024, most_lists: int = 4096, copies: int = 4, copy_ratio: float = 1.05, beam: int = 64, read_ratio: float = 1.35, block_rows: int = 8192
+    vectors: DataFrame, is_query, k: int = 20, list_size: int = 1024, most_lists: int = 4096, copies: int = 4, copy_ratio: float = 1.25, width: float = 5, read_ratio: float = 1.35, block_rows: int = 8192
 ) -> DataFrame:
     """The ``k`` nearest other vectors found for each row that the condition ``is_query`` selects.
 
     ``vectors`` holds ``vec_id`` and ``embedding``; other columns are ignored, unusable vectors take no part, and
     rows repeated in full count once. Centroids are fitted on the ``32 * lists`` vectors of smallest hash; every
-    vector is listed, under up to ``copies`` of the ``beam`` nearest centroids. A query reads up to ``beam`` lists,
-    or half of all if that is more. Returns ``query_id``, ``rank``, ``vec_id``, ``score``.
+    vector is listed, under up to ``copies`` of its nearest centroids. A query reads up to ``width`` times the square
+    root of the number of lists. Returns ``query_id``, ``rank``, ``vec_id``, ``score``.
     """
     spark, run = vectors.sparkSession, Run(vectors.sparkSession, "neighbours")
     rows = run.save(usable_vectors(vectors).distinct().withColumn("h", F.xxhash64("v")), "vectors")
@@ -175,19 +161,21 @@ def nearest_neighbours(
     length = float(np.sqrt(classes.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()[0]))
     graph = spark.sparkContext.broadcast(CentroidGraph.fit(sample, lists, length))
 
-    def listed(df: DataFrame, ratio: float, beam: int, most: int, spread: bool, query: bool) -> DataFrame:
+    beam = int(np.ceil(width * np.sqrt(lists)))
+
+    def listed(df: DataFrame, query: bool) -> DataFrame:
         def find(batches):
             for b in batches:
                 for part in (b.slice(i, 1024) for i in range(0, b.num_rows, 1024)):
-                    found = graph.value.lists_of(_matrix(part.column(1)), ratio, beam, most, spread, query)
+                    own = _matrix(part.column(1))
+                    found = graph.value.lists_for_query(own, read_ratio, beam) if query else graph.value.lists_to_join(own, copy_ratio, copies)
                     yield pa.record_batch([part.column(0), part.column(1), pa.array(found, pa.list_(pa.int64()))], names=["class", "v", "lists"])
 
         placed = df.select("class", "v").mapInArrow(find, "class long, v array<double>, lists array<long>")
         return placed.select("class", "v", F.explode("lists").alias("list"))
 
-    posted = run.save(listed(classes, copy_ratio, beam, copies, True, False), "lists")
-    read = max(beam, -(-lists // 2))
-    wanted = run.save(listed(classes.join(asked.select("class").distinct(), "class", "left_semi"), read_ratio, read, read, False, True), "wanted")
+    posted = run.save(listed(classes, query=False), "lists")
+    wanted = run.save(listed(classes.join(asked.select("class").distinct(), "class", "left_semi"), query=True), "wanted")
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
@@ -219,9 +207,12 @@ def nearest_neighbours(
     by = ["list", "lb", "qb"]
     found = wanted.groupBy(*by).cogroup(posted.groupBy(*by)).applyInArrow(score, f"query long, hits {HITS}")
     # At most one entry of k + 1 hits for each list that a query reads.
-    merged = found.groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
+    merged = found.groupBy("query").agg(F.flatten(F.collect_list("hits")).alias("hits"))
     nearest_first = F.sort_array(F.transform("hits", lambda h: F.struct((-h["score"]).alias("s"), h["class"].alias("c"))))
-    best = merged.select("query", F.explode(F.slice(nearest_first, 1, k + 1)).alias("hit")).select("query", "hit.s", F.col("hit.c").alias("class"))
+    merged = merged.select("query", nearest_first.alias("hits"))
+    # A vector found in several lists stands there as often, one after the other.
+    once = F.filter("hits", lambda h, i: (i == 0) | (h["c"] != F.get("hits", i - 1)["c"]))
+    best = merged.select("query", F.explode(F.slice(once, 1, k + 1)).alias("hit")).select("query", "hit.s", F.col("hit.c").alias("class"))
     members = best.join(classes.select("class", "ids"), "class").select("query", "s", "ids")
     pairs = asked.select(F.col("vec_id").alias("query_id"), F.col("class").alias("query")).join(members, "query")
     pairs = pairs.select("query_id", "s", F.explode("ids").alias("vec_id")).where("query_id <> vec_id")

@@ -52,6 +52,7 @@ def test_many_lists_keep_recall(spark):
     got = results(nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=10, list_size=100, block_rows=64))
     assert recall(got, brute_force(rows, lambda i: i % 20 == 0, 10)) >= 0.9
 
+
 def test_hundreds_of_lists_keep_recall_on_unit_vectors(spark):
     data = np.random.default_rng(5).normal(size=(24_000, 64))
     rows = [(i, v.tolist()) for i, v in enumerate(data / np.sqrt((data**2).sum(axis=1))[:, None])]
@@ -81,3 +82,17 @@ def test_graph_walk_finds_the_nearest_centroids():
     exact = np.sqrt(((asked[:, None] - graph.centroids) ** 2).sum(axis=2))
     assert (far[:, 0] <= exact.min(axis=1) + 1e-9).mean() > 0.97
     assert all(len(set(p[np.isfinite(f)])) == np.isfinite(f).sum() for p, f in zip(pool, far))
+
+
+def test_queries_walk_the_graph_and_read_a_falling_share_of_lists(monkeypatch):
+    data = np.random.default_rng(5).normal(size=(12_000, 64))
+    data /= np.sqrt((data**2).sum(axis=1))[:, None]
+    shares = []
+    for lists in (75, 300, 600):
+        graph, widths = CentroidGraph.fit(data, lists, 1.0, rounds=3), []
+        walk = graph.search
+        monkeypatch.setattr(graph, "search", lambda points, beam: (widths.append(beam), walk(points, beam))[1])
+        read = graph.lists_for_query(data[:200], 1.35, int(5 * lists**0.5))
+        assert widths == [int(5 * lists**0.5)]
+        shares.append(np.mean([len(r) for r in read]) / len(graph.centroids))
+    assert shares[0] > shares[1] > shares[2] and shares[2] < 0.25
