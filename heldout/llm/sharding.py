@@ -90,12 +90,15 @@ def assign_shards(docs: DataFrame, shards: int = 24, split_share: float = 0.5, l
     filled = small.groupBy("task").applyInPandas(fill, schema)
     placed = filled if placed is None else filled.unionByName(placed)
     rows = run.save(rows.join(placed, key).select("doc_id", "size", "text_crc32", "salt", "shard"), "placed")
-    return _with_slots(rows, run)
+    return _with_slots(rows, shards)
 
 
-def _with_slots(rows: DataFrame, run: Run, rows_per_cell: int = 20_000) -> DataFrame:
-    """Number the rows of each shard from 0, cell by cell, so that no task sorts a whole shard."""
-    cells = rows.count() // rows_per_cell + 1
+def _with_slots(rows: DataFrame, shards: int, rows_per_cell: int = 1_000_000) -> DataFrame:
+    """Number the rows of each shard from 0, cell by cell, so that no task sorts a whole shard.
+
+    Each shard has about ``rows_per_cell`` rows in a cell; the driver gets one number for each of these.
+    """
+    cells = rows.count() // (shards * rows_per_cell) + 1
     rows = rows.withColumn("cell", F.pmod(F.xxhash64("salt"), F.lit(cells)))
     counts = rows.groupBy("shard", "cell").count().toPandas().sort_values(["shard", "cell"])
     counts["before"] = counts.groupby("shard")["count"].cumsum() - counts["count"]
