@@ -220,15 +220,19 @@ def train_on_corpus(docs: DataFrame, docs_per_language: int = 400, words_per_lan
     labelled document the model has no languages and finds every text undetermined.
     """
     labelled = docs.select("doc_id", "lang").where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    # Of a common language only hashes up to a bound that leaves some eight times too many rows are ranked, in one task.
+    step = F.greatest(F.lit(1), F.floor(F.count("*") / (8 * docs_per_language)))
+    bound = labelled.groupBy("lang").agg((F.lit(-(2.0**63)) + F.lit(2.0**64) / step).alias("bound"))
+    few = labelled.join(F.broadcast(bound), "lang").where(F.xxhash64("doc_id").cast("double") <= F.col("bound"))
     picked = (
-        labelled.withColumn("rank", F.expr("row_number() over (partition by lang order by xxhash64(doc_id), doc_id)"))
+        few.withColumn("rank", F.expr("row_number() over (partition by lang order by xxhash64(doc_id), doc_id)"))
         .where(F.col("rank") <= docs_per_language)
-        .select("doc_id", F.col("lang").alias("label"))
+        .select("doc_id", "lang")
     )
     words = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(picked), "doc_id")
-        .select("label", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+        docs.select("doc_id", "lang", "text")
+        .join(F.broadcast(picked), ["doc_id", "lang"], "left_semi")
+        .select(F.col("lang").alias("label"), F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
         .where("word <> ''")
         .groupBy("label", "word")
         .count()
