@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import HEBREW
-from heldout.operators import cleaning, counting, documents, estimation, evaluation, ranking, reports
+from heldout.operators import cleaning, counting, documents, estimation, evaluation, ranking, reports, suggestions
 from heldout.plans import build as plan
 from heldout.sources import stage_text
 from heldout.sources.corpus import ingest_corpus_table as typed_corpus
@@ -290,6 +290,27 @@ def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.unanswered_requests(build.model, requests, f"{build.folder}/unanswered")
 
 
+def answer_requests_backoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lookup request answered from two words of context, else from the last one, else from none."""
+    build = corpus_counts(spark, tables_dir, "backoff")
+    shorter = [
+        plan.counts_and_stats(suggestions.counts_by_context(build.counts, words), f"{build.folder}/model{words}") for words in (1, 0)
+    ]
+    requests = table(spark, tables_dir, "context_pairs")
+    return suggestions.answer_with_backoff([b.model for b in (build, *shorter)], requests, f"{build.folder}/answer")
+
+
+def typing_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letters to type before each next word is among the five suggested."""
+    build = corpus_counts(spark, tables_dir, "typing")
+    return suggestions.typing_suggestions(build.model, f"{build.folder}/typing")
+
+
+def next_words_over_time(spark: SparkSession, tables_dir: str, years: int = 100) -> DataFrame:
+    """The likeliest next word of each word pair in every century, with the one before."""
+    return suggestions.next_words_over_time(folded_corpus(spark, tables_dir), run_folder(spark, "over-time"), years)
+
+
 # ---------------------------------------------------------------- stage text files
 
 

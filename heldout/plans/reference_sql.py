@@ -315,6 +315,41 @@ SELECT f.w1, f.w2, old_next, new_next, CAST(coalesce(n, 0) AS BIGINT) AS n_commo
 FROM firsts f LEFT JOIN shared s ON s.w1 = f.w1 AND s.w2 = f.w2
 """
 
+# ---------------------------------------------------------------- suggestions
+
+
+def shorter_context_sql(w1: str, w2: str) -> str:
+    """The model over counts summed by the given context words."""
+    counts = f"counts AS (SELECT {w1} AS w1, {w2} AS w2, w3, CAST(sum(r0) AS BIGINT) AS r0, CAST(sum(r1) AS BIGINT) AS r1 FROM all_counts GROUP BY ALL)"
+    corpus = fragment("corpus_cte").replace("counts AS (", "all_counts AS (")
+    return "WITH " + ",\n".join([corpus, counts, fragment("scoring_cte")]) + ", " + RANKED + "SELECT * FROM ranked"
+
+
+BACKOFF_SQL = f"""
+WITH two AS ({shorter_context_sql("w1", "w2")}), one AS ({shorter_context_sql("''", "w2")}), none AS ({shorter_context_sql("''", "''")}),
+asked AS (
+  SELECT request_id, c.w1, c.w2, coalesce(k, 5) AS k,
+         CASE WHEN EXISTS (SELECT 1 FROM two WHERE two.w1 = c.w1 AND two.w2 = c.w2) THEN 2
+              WHEN EXISTS (SELECT 1 FROM one WHERE one.w2 = c.w2) THEN 1 ELSE 0 END AS context_words
+  FROM context_pairs c)
+SELECT request_id, rank, context_words, w3, prob FROM asked a JOIN two m ON a.w1 = m.w1 AND a.w2 = m.w2 WHERE context_words = 2 AND rank <= k
+UNION ALL
+SELECT request_id, rank, context_words, w3, prob FROM asked a JOIN one m ON a.w2 = m.w2 WHERE context_words = 1 AND rank <= k
+UNION ALL
+SELECT request_id, rank, context_words, w3, prob FROM asked a JOIN none m ON rank <= k WHERE context_words = 0
+"""
+TYPING_SQL = corpus_sql(
+    """
+, typed AS (SELECT *, unnest(range(0, length(w3) + 1)) AS n_letters FROM model),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY w1, w2, n_letters, substring(w3, 1, n_letters) ORDER BY prob DESC NULLS LAST, w3) AS rank
+  FROM typed),
+suggested AS (SELECT w1, w2, w3, min(n_letters) AS n_letters, arg_min(rank, n_letters) AS rank FROM placed WHERE rank <= 5 GROUP BY w1, w2, w3)
+SELECT w1, w2, w3, prob, CAST(n_letters AS INTEGER) AS n_letters, rank FROM model LEFT JOIN suggested USING (w1, w2, w3)
+"""
+)
+OVER_TIME_SQL = "WITH " + fragment("corpus_cte") + ",\n" + fragment("next_words_over_time")
+
 
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state exactly."""
@@ -368,4 +403,7 @@ def reference_queries() -> dict[str, str]:
         "next_word_accuracy": ACCURACY_SQL,
         "split_sensitivity": SPLIT_SENSITIVITY_SQL,
         "compare_model_releases": RELEASES_SQL,
+        "answer_requests_backoff": BACKOFF_SQL,
+        "typing_suggestions": TYPING_SQL,
+        "next_words_over_time": OVER_TIME_SQL,
     }
