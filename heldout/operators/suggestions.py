@@ -1,4 +1,4 @@
-"""What a next-word service serves beyond plain lookups: shorter contexts, typed beginnings and models by period.
+"""What a next-word service serves beyond plain lookups: shorter contexts, typed beginnings, whole phrases and models by period.
 
 Everything is derived from one table of trigram counts or one finished model. As in plain lookups, at
 most k rows of a group of next words leave a map task, so a very common word pair is no burden.
@@ -86,6 +86,39 @@ def typing_suggestions(model: DataFrame, work: str, k: int = DEFAULT_K) -> DataF
     return places.select(*GRAM, "prob", "place.n_letters", "place.rank")
 
 
+# ---------------------------------------------------------------- whole phrases
+
+
+def complete_phrases(model: DataFrame, contexts: DataFrame, work: str) -> DataFrame:
+    """Each distinct requested word pair that the model has, completed into a phrase by its likeliest next words.
+
+    The next word is that of the phrase's last two. A phrase ends where the model lacks these, or before a word
+    that would repeat a word pair of the phrase. Returns ``w1``, ``w2``, ``phrase`` (words joined by spaces) and
+    ``n_added``.
+
+    Every step adds a word to all phrases that still grow, so there are as many steps as the longest phrase has
+    words, and each joins the phrases left with one row for each word pair of the model.
+    """
+    spark = model.sparkSession
+    following = top_next_words(model, 1, f"{work}/ranking").select(F.col("w1").alias("a"), F.col("w2").alias("b"), "w3")
+    following = materialize(following, f"{work}/following")
+    ends = [F.get("words", F.size("words") - i) for i in (2, 1)]
+
+    asked = requested_pairs(contexts).withColumn("words", F.array(*PAIR))
+    asked = checked_broadcast(materialize(asked, f"{work}/asked"))
+    growing = following.join(asked, (F.col("a") == F.col("w1")) & (F.col("b") == F.col("w2"))).select(*PAIR, "words")
+    steps = [f"{work}/added0"]
+    growing = materialize(growing, steps[0])
+    while not growing.isEmpty():
+        last = checked_broadcast(growing.select("*", ends[0].alias("a"), ends[1].alias("b")))
+        repeats = F.exists(F.sequence(F.lit(1), F.size("words") - 1), lambda i: (F.get("words", i - 1) == F.col("b")) & (F.get("words", i) == F.col("w3")))
+        longer = following.join(last, ["a", "b"]).where(~repeats).select(*PAIR, F.concat("words", F.array("w3")).alias("words"))
+        steps.append(f"{work}/added{len(steps)}")
+        growing = materialize(longer, steps[-1])
+    longest = spark.read.parquet(*steps).groupBy(*PAIR).agg(F.max(F.struct(F.size("words").alias("n"), "words")).alias("longest"))
+    return longest.select(*PAIR, F.array_join("longest.words", " ").alias("phrase"), (F.col("longest.n") - 2).cast("bigint").alias("n_added"))
+
+
 # ---------------------------------------------------------------- models by period
 
 

@@ -306,6 +306,12 @@ def typing_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.typing_suggestions(build.model, f"{build.folder}/typing")
 
 
+def complete_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested word pair completed into a phrase, one likeliest next word after the other."""
+    build = corpus_counts(spark, tables_dir, "phrases")
+    return suggestions.complete_phrases(build.model, table(spark, tables_dir, "context_pairs"), f"{build.folder}/phrases")
+
+
 def next_words_over_time(spark: SparkSession, tables_dir: str, years: int = 100) -> DataFrame:
     """The likeliest next word of each word pair in every century, with the one before."""
     return suggestions.next_words_over_time(folded_corpus(spark, tables_dir), run_folder(spark, "over-time"), years)

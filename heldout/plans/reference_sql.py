@@ -348,6 +348,18 @@ suggested AS (SELECT w1, w2, w3, min(n_letters) AS n_letters, arg_min(rank, n_le
 SELECT w1, w2, w3, prob, CAST(n_letters AS INTEGER) AS n_letters, rank FROM model LEFT JOIN suggested USING (w1, w2, w3)
 """
 )
+PHRASES_SQL = f"""
+WITH RECURSIVE following AS MATERIALIZED (SELECT w1, w2, w3 FROM ({TOP_NEXT_WORDS_SQL}) WHERE rank = 1),
+phrases AS (
+  SELECT w1, w2, [w1, w2] AS words, [{{'a': w1, 'b': w2}}] AS pairs FROM following
+  WHERE (w1, w2) IN (SELECT (w1, w2) FROM context_pairs WHERE w1 IS NOT NULL AND w2 IS NOT NULL)
+  UNION ALL
+  SELECT p.w1, p.w2, list_append(words, f.w3), list_append(pairs, {{'a': f.w2, 'b': f.w3}})
+  FROM phrases p JOIN following f ON f.w1 = words[-2] AND f.w2 = words[-1]
+  WHERE NOT list_contains(pairs, {{'a': f.w2, 'b': f.w3}}))
+SELECT w1, w2, array_to_string(arg_max(words, len(words)), ' ') AS phrase, CAST(max(len(words)) - 2 AS BIGINT) AS n_added
+FROM phrases GROUP BY w1, w2
+"""
 OVER_TIME_SQL = "WITH " + fragment("corpus_cte") + ",\n" + fragment("next_words_over_time")
 
 
@@ -405,5 +417,6 @@ def reference_queries() -> dict[str, str]:
         "compare_model_releases": RELEASES_SQL,
         "answer_requests_backoff": BACKOFF_SQL,
         "typing_suggestions": TYPING_SQL,
+        "complete_phrases": PHRASES_SQL,
         "next_words_over_time": OVER_TIME_SQL,
     }

@@ -1,10 +1,10 @@
-"""Lookups with shorter contexts, typing suggestions and models by period: hand-made cases and laws."""
+"""Lookups with shorter contexts, typing suggestions, whole phrases and models by period: hand-made cases and laws."""
 
 from __future__ import annotations
 
 import random
 
-from heldout.operators.suggestions import answer_with_backoff, counts_by_context, next_words_over_time, typing_suggestions
+from heldout.operators.suggestions import answer_with_backoff, complete_phrases, counts_by_context, next_words_over_time, typing_suggestions
 from heldout.workspace import run_folder
 
 MODEL = "w1 string, w2 string, w3 string, prob double"
@@ -61,3 +61,23 @@ def test_periods_do_not_affect_each_other(spark):
     assert plain.keys() == {1800, 2000} and plain[1800][2:] == (2, None) and plain[2000][3] == plain[1800][0]
     assert more[1800] == plain[1800] and more[2000][:3] == plain[2000][:3] and more[2000][3] == more[1900][0] == "e"
     assert found(odd) == {}
+
+
+def test_phrases_end_at_unknown_or_repeated_pairs(spark):
+    rows = [("a", "b", "c", 0.5), ("a", "b", "x", 0.4), ("b", "c", "a", 0.1), ("c", "a", "b", 0.1), ("z", "z", "z", 0.1), ("q", "a", "b", 0.2)]
+    rows += [("", "a", "", None), ("k", "l", "m", 0.1), ("k", "l", "a", 0.1), ("l", "a", "end", 0.1)]
+    asked = [("a", "b"), ("a", "b"), ("q", "a"), ("z", "z"), ("", "a"), ("k", "l"), ("b", "x"), (None, "b"), ("a", None)]
+    contexts = spark.createDataFrame(asked, "w1 string, w2 string")
+    model = spark.createDataFrame(rows, MODEL)
+    got = complete_phrases(model, contexts, run_folder(spark, "phrases-test"))
+    assert sorted(map(tuple, got.collect())) == [
+        ("", "a", " a ", 1), ("a", "b", "a b c a", 2), ("k", "l", "k l a end", 2), ("q", "a", "q a b c a", 3), ("z", "z", "z z", 0),
+    ]
+    assert complete_phrases(model, contexts.limit(0), run_folder(spark, "phrases-test")).count() == 0
+
+
+def test_long_phrases_are_completed_to_their_end(spark):
+    rows = [(f"w{i}", f"w{i + 1}", f"w{i + 2}", 0.1) for i in range(25)]
+    contexts = spark.createDataFrame([("w0", "w1"), ("w20", "w21")], "w1 string, w2 string")
+    got = complete_phrases(spark.createDataFrame(rows, MODEL), contexts, run_folder(spark, "phrases-test")).collect()
+    assert {r.w1: (r.phrase, r.n_added) for r in got} == {s: (" ".join(f"w{i}" for i in range(int(s[1:]), 27)), 25 - int(s[1:])) for s in ("w0", "w20")}
