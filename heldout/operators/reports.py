@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from heldout.functions.layouts import gram_pair_line, line_bytes, stats_line
 from heldout.operators.estimation import checked_broadcast
+from heldout.workspace import materialize
 
 GRAM = ["w1", "w2", "w3"]
 
@@ -115,31 +116,20 @@ def approx_distinct_trigrams(records: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def repeated_deliveries(lines: DataFrame) -> DataFrame:
+def repeated_deliveries(lines: DataFrame, work: str) -> DataFrame:
     """Shards delivered more than once, and whether all deliveries hold the same records.
 
-    A delivery is a distinct (shard, landed_at). For each (shard, seq_key, line) the
-    number of deliveries holding it is counted; the deliveries agree exactly when
-    every such pair is held by all of the shard's deliveries.
+    A delivery is a distinct (shard, landed_at). The deliveries of a shard agree exactly when all of them
+    hold each of its (seq_key, line) pairs. Only lines of shards delivered again are compared, in one shuffle.
     """
-    held = lines.select("shard", "landed_at", "seq_key", "line").distinct()
-    per_record = held.groupBy("shard", "seq_key", "line").agg(F.count(F.lit(1)).alias("_held_by"))
-    per_shard_records = per_record.groupBy("shard").agg(F.min("_held_by").alias("_min_held"))
-    deliveries = (
-        lines.groupBy("shard", "landed_at")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .groupBy("shard")
-        .agg(
-            F.count(F.lit(1)).alias("n_deliveries"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
-        .where(F.col("n_deliveries") >= 2)
-    )
-    return deliveries.join(per_shard_records, "shard").select(
-        "shard",
-        "n_deliveries",
-        "first_landed_at",
-        "last_landed_at",
-        (F.col("_min_held") == F.col("n_deliveries")).alias("same_records"),
+    deliveries = lines.select("shard", "landed_at").distinct().groupBy("shard").agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
     )
+    deliveries = materialize(deliveries.where(F.col("n_deliveries") >= 2), f"{work}/repeated_shards")
+    again = lines.join(checked_broadcast(deliveries.select("shard", "n_deliveries")), "shard")
+    held_by = F.size(F.collect_set(F.struct("landed_at")))
+    records = again.groupBy("shard", "n_deliveries", "seq_key", "line").agg(held_by.alias("held_by"))
+    agreement = records.groupBy("shard").agg(F.bool_and(F.col("held_by") == F.col("n_deliveries")).alias("same_records"))
+    return deliveries.join(agreement, "shard")

@@ -140,7 +140,7 @@ def approx_distinct_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards delivered more than once and whether their deliveries hold the same records."""
-    return reports.repeated_deliveries(corpus(spark, tables_dir))
+    return reports.repeated_deliveries(corpus(spark, tables_dir), run_folder(spark, "repeated-deliveries"))
 
 
 # ---------------------------------------------------------------- stored counts

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from heldout.operators import counting, estimation
+from heldout.operators.reports import repeated_deliveries
 from heldout.plans import build as plan
 from heldout.workspace import run_folder
 
@@ -59,3 +60,10 @@ def test_attach_total_as_table(spark):
     total = spark.createDataFrame([(4,)], "n bigint")
     scored = estimation.score_trigrams(estimation.attach_corpus_total(pooled, total))
     assert [r.prob for r in scored.collect()] == [pytest.approx(0.5)]
+
+
+def test_deliveries_are_compared_by_their_sets_of_records(spark):
+    rows = [("a", 1, 1, "x"), ("a", 1, 1, "x"), ("a", 2, 1, "x"), ("b", 1, 1, "x"), ("b", 2, 1, "x"), ("b", 2, 2, "x"), ("c", 1, 1, "x"), ("c", 1, 1, "x")]
+    lines = spark.createDataFrame(rows, "shard string, second int, seq_key long, line string").selectExpr("shard", "timestamp_seconds(second) as landed_at", "seq_key", "line")
+    got = repeated_deliveries(lines, run_folder(spark, "deliveries-test")).select("shard", "n_deliveries", "same_records")
+    assert sorted(map(tuple, got.collect())) == [("a", 2, True), ("b", 2, False)]
