@@ -74,6 +74,14 @@ def test_model_file_is_one_sorted_file(spark, folder):
     assert keys == [[r.w1, r.w2, r.w3] for r in expected]
 
 
+def test_parts_become_one_file_in_order(spark, folder):
+    lines = spark.range(0, 300, numPartitions=3).selectExpr("cast(id as string) as line")
+    stage_text.write_lines(lines, f"{folder}/parts")
+    stage_text.concat_parts(spark, f"{folder}/parts", f"{folder}/whole.txt")
+    numbered = stage_text.read_lines_numbered(spark, f"{folder}/whole.txt", f"{folder}/numbering-parts").collect()
+    assert sorted((r.position, r.line) for r in numbered) == [(i + 1, str(i)) for i in range(300)]
+
+
 def test_parse_count_lines_sets_aside_malformed(spark):
     # Counts lines made up for the test; all but the first are deliberately malformed.
     lines = [
