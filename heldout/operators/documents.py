@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import UNICODE_LETTERS, words_only_letters
 from heldout.functions.folds import fold_of
-from heldout.workspace import spread_small_input
+from heldout.operators.estimation import estimated_bytes
+from heldout.workspace import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, materialize, run_folder, spread_small_input
 
 # Maximal runs of characters other than space, tab, carriage return and line feed.
 TOKEN = "[^ \\t\\r\\n]+"
@@ -34,12 +35,37 @@ def document_trigrams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return with_tokens.select("unit", F.inline(windows))
 
 
+def _row_records(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Records of each row by itself: its trigrams are sorted, so that equal ones stand together, and counted in place."""
+    tokens = docs.select(F.col(id_col).cast("string").alias("unit"), F.regexp_extract_all(F.col(text_col), F.lit(TOKEN), 0).alias("_t"))
+    n = F.size("_t")
+    gram = lambda i: F.concat_ws(" ", F.get("_t", i), F.get("_t", i + 1), F.get("_t", i + 2))
+    grams = tokens.where(n > 2).select("unit", F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), gram)).alias("_g"))
+    new = lambda i: (i == 0) | (F.get("_g", i) != F.get("_g", i - 1))
+    firsts = grams.select("unit", "_g", F.filter(F.sequence(F.lit(0), F.size("_g") - 1), new).alias("_first"))
+    after = lambda i: F.coalesce(F.get("_first", i + 1), F.size("_g"))
+    record = lambda at, i: F.struct(F.get("_g", at).alias("ngram"), (after(i) - at).cast("bigint").alias("occurrences"))
+    return firsts.select("unit", F.inline(F.transform("_first", record))).select("ngram", "unit", "occurrences")
+
+
 def extract_ngram_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Records ``ngram, unit, occurrences``: each distinct trigram of each document, counted."""
-    positions = document_trigrams(docs, id_col, text_col)
-    return positions.groupBy(F.concat_ws(" ", "w1", "w2", "w3").alias("ngram"), "unit").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
+    """Records ``ngram, unit, occurrences``: each distinct trigram of each document, counted.
+
+    A document in one row is counted within that row, without a shuffle. Only rows that share their id
+    (missing ids count as one) are summed across rows.
+    """
+    unit = F.col(id_col).cast("string")
+    shared = docs.groupBy(unit.alias("_shared")).agg(F.count("*").alias("_rows")).where("_rows > 1").select("_shared")
+    shared = materialize(shared, f"{run_folder(docs.sparkSession, 'shared-ids')}/shared")
+    n_shared = shared.count()
+    if not n_shared:
+        return _row_records(docs, id_col, text_col)
+    if n_shared <= BROADCAST_ROW_LIMIT and estimated_bytes(shared) <= BROADCAST_BYTE_LIMIT:
+        shared = F.broadcast(shared)
+    same = unit.eqNullSafe(F.col("_shared"))
+    parts = _row_records(docs.join(shared, same, "left_semi"), id_col, text_col)
+    summed = parts.groupBy("ngram", "unit").agg(F.sum("occurrences").alias("occurrences"))
+    return _row_records(docs.join(shared, same, "left_anti"), id_col, text_col).unionByName(summed)
 
 
 def folded_document_positions(

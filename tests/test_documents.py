@@ -39,6 +39,20 @@ def test_records_match_a_plain_count(spark):
     assert got == dict(python_records())
 
 
+def test_documents_in_one_row_are_counted_without_a_shuffle(spark):
+    docs = spark.createDataFrame(DOCS, "doc_id bigint, text string")
+    assert "Exchange" not in documents.extract_ngram_records(docs)._jdf.queryExecution().toString()
+
+
+def test_rows_that_share_an_id_are_one_document(spark):
+    rows = [(1, "a b c a b c"), (1, "a b c"), (None, "x y z"), (None, "x y z w"), (2, "a b c"), (3, None), (3, "p q")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(((r.ngram, r.unit, r.occurrences) for r in documents.extract_ngram_records(docs).collect()), key=str)
+    assert got == sorted(
+        [("a b c", "1", 3), ("b c a", "1", 1), ("c a b", "1", 1), ("x y z", None, 2), ("y z w", None, 1), ("a b c", "2", 1)], key=str
+    )
+
+
 def test_documents_model_counts_equal_record_counts(spark):
     docs = spark.createDataFrame(DOCS, "doc_id bigint, text string")
     build = plan.build_documents_model(docs, run_folder(spark, "documents-test"))
