@@ -7,6 +7,7 @@ from collections import Counter
 
 from heldout.operators import counting, documents
 from heldout.plans import build as plan
+from heldout.plans import jobs
 from heldout.workspace import run_folder
 
 # Texts made up for the test: odd spacing, line breaks, punctuation, mixed scripts,
@@ -53,6 +54,13 @@ def test_rows_that_share_an_id_are_one_document(spark):
     )
 
 
+def test_profile_counts_records_of_rows_that_share_an_id(spark, tmp_path):
+    rows = [(1, "a b c a b c"), (1, "a b c 4"), (2, "a b c")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    profile = jobs.documents_build_profile(spark, str(tmp_path)).first()
+    assert (profile.n_records, profile.n_kept, profile.n, profile.n_trigrams, profile.n_pairs) == (5, 4, 6, 3, 3)
+
+
 def test_documents_model_counts_equal_record_counts(spark):
     docs = spark.createDataFrame(DOCS, "doc_id bigint, text string")
     build = plan.build_documents_model(docs, run_folder(spark, "documents-test"))
