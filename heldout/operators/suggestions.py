@@ -6,7 +6,9 @@ most k rows of a group of next words leave a map task, so a very common word pai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heldout.operators.counting import count_by_fold
@@ -19,6 +21,8 @@ PAIR = ["w1", "w2"]
 
 # Beginnings of words up to this length are compared as they are, longer ones by their SHA-256.
 LONGEST_PLAIN_BEGINNING = 32
+# Letters after which the words still left are ranked for all longer beginnings together.
+TYPED_ONE_BY_ONE = 4
 
 
 # ---------------------------------------------------------------- shorter contexts
@@ -60,30 +64,50 @@ def answer_with_backoff(models: list[DataFrame], requests: DataFrame, work: str,
 # ---------------------------------------------------------------- typed beginnings
 
 
+def _comes_before(prob: str, w3: str) -> Column:
+    """Whether a next word is likelier than the one in columns ``prob`` and ``w3``, in the order of suggestions."""
+    likelier = (F.col("prob") > F.col(prob)) | (F.col("prob").isNotNull() & F.col(prob).isNull())
+    return F.coalesce(likelier, F.lit(False)) | (F.col("prob").eqNullSafe(F.col(prob)) & (F.col("w3") < F.col(w3)))
+
+
 def typing_suggestions(model: DataFrame, work: str, k: int = DEFAULT_K) -> DataFrame:
     """How many letters of each next word must be typed before it is among the ``k`` suggested, and its ``rank`` then.
 
     Suggestions are the pair's likeliest next words that start with what is typed. ``n_letters`` is 0 for words
     suggested at once; it and ``rank`` are null for words not suggested even when typed in full.
 
-    Pairs with at most k next words are done after one ranking. Only the next words of the others are ranked
-    once more for each of their beginnings.
+    Letters are typed one by one. Only next words whose beginning more than k words share go on to the next
+    letter, and each map task hands on at most k + 1 words of a beginning. The few words left after
+    ``TYPED_ONE_BY_ONE`` letters are ranked for all their longer beginnings at once.
     """
-    first = materialize(top_next_words(model, k + 1, f"{work}/ranking"), f"{work}/first")
-    crowded = materialize(first.where(F.col("rank") > k).select(*PAIR), f"{work}/crowded")
-    at_once = first.where(F.col("rank") <= k).select(*GRAM, "prob", F.struct(F.lit(0).alias("n_letters"), "rank").alias("place"))
-
-    words = model.select(*GRAM, "prob").join(checked_broadcast(crowded), PAIR, "left_semi")
-    typed = words.where("w3 <> ''").select("*", F.explode(F.sequence(F.lit(1), F.length("w3"))).alias("n_letters"))
+    left, found = model.select(*GRAM, "prob", F.lit(False).alias("placed")), []
+    for letters in range(TYPED_ONE_BY_ONE + 1):
+        typed = left.withColumn("beginning", F.substring("w3", 1, letters))
+        same_start = Window.partitionBy(*PAIR, "beginning").orderBy(*continuation_order())
+        best = typed.withColumn("rank", F.row_number().over(same_start).cast("bigint")).where(F.col("rank") <= k + 1)
+        best = materialize(best, f"{work}/best{letters}")
+        found.append(best.where((F.col("rank") <= k) & ~F.col("placed")).select(*GRAM, "prob", F.lit(letters).alias("n_letters"), "rank"))
+        crowded = best.where(F.col("rank") > k).select(*PAIR, "beginning", F.col("prob").alias("next_prob"), F.col("w3").alias("next_w3"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        crowded = materialize(crowded, f"{work}/crowded{letters}")
+        placed = F.col("placed") | _comes_before("next_prob", "next_w3")
+        shared = typed.join(checked_broadcast(crowded), [*PAIR, "beginning"]).select(*GRAM, "prob", placed.alias("placed"))
+        shared = materialize(shared, f"{work}/shared{letters}")
+        none = [F.lit(None).cast("int").alias("n_letters"), F.lit(None).cast("bigint").alias("rank")]
+        found.append(shared.where((F.length("w3") <= letters) & ~F.col("placed")).select(*GRAM, "prob", *none))
+        left = shared.where(F.length("w3") > letters)
+
+    typed = left.select("*", F.explode(F.sequence(F.lit(TYPED_ONE_BY_ONE + 1), F.length("w3"))).alias("n_letters"))
     beginning = F.substring("w3", F.lit(1), F.col("n_letters"))
     beginning = F.when(F.col("n_letters") <= LONGEST_PLAIN_BEGINNING, beginning).otherwise(F.sha2(beginning.cast("binary"), 256))
     same_start = Window.partitionBy(*PAIR, "n_letters", "beginning").orderBy(*continuation_order())
     typed = typed.withColumn("beginning", beginning).withColumn("rank", F.row_number().over(same_start).cast("bigint")).where(F.col("rank") <= k)
-    later = typed.select(*GRAM, "prob", F.struct("n_letters", "rank").alias("place"))
-
-    never = words.select(*GRAM, "prob", F.lit(None).cast(later.schema["place"].dataType).alias("place"))
-    places = at_once.unionByName(later).unionByName(never).groupBy(*GRAM).agg(F.max("prob").alias("prob"), F.min("place").alias("place"))
-    return places.select(*GRAM, "prob", "place.n_letters", "place.rank")
+    later = typed.where(~F.col("placed")).select(*GRAM, "prob", F.struct("n_letters", "rank").alias("place"))
+    never = left.where(~F.col("placed")).select(*GRAM, "prob", F.lit(None).cast(later.schema["place"].dataType).alias("place"))
+    places = later.unionByName(never).groupBy(*GRAM).agg(F.max("prob").alias("prob"), F.min("place").alias("place"))
+    found.append(places.select(*GRAM, "prob", "place.n_letters", "place.rank"))
+    return reduce(DataFrame.unionByName, found)
 
 
 # ---------------------------------------------------------------- whole phrases

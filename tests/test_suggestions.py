@@ -48,6 +48,14 @@ def test_suggestions_for_every_typed_beginning(spark):
     assert got == want
 
 
+def test_words_told_apart_by_their_first_letters_are_not_ranked_for_all_beginnings(spark):
+    # Invented words, each with a first letter of its own.
+    model = spark.createDataFrame([("a", "b", f"{c}long", 0.5) for c in "cdefghij"], MODEL)
+    found = typing_suggestions(model, run_folder(spark, "suggestions-test"))
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    assert sorted((r.w3[0], r.n_letters, r["rank"]) for r in found.collect()) == [(c, 0, i + 1) for i, c in enumerate("cdefg")] + [(c, 1, 1) for c in "hij"]
+
+
 def test_periods_do_not_affect_each_other(spark):
     schema = "unit string, w1 string, w2 string, w3 string, occurrences bigint, fold int"
     rows = [("1801", "a", "b", "c", 3, 0), ("1899", "a", "b", "c", 2, 1), ("1850", "a", "b", "d", 1, 1), ("2000", "a", "b", "d", 1, 0), ("2001", "a", "b", "d", 1, 1)]
