@@ -9,8 +9,10 @@ Training runs in numpy, by backpropagation through time, on a bounded sample.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -194,17 +196,22 @@ class Reader:
                 yield self.model.languages[best], float(odds[best] / odds.sum())
 
 
+@lru_cache(maxsize=1)
+def _reader(model: bytes) -> Reader:
+    """The worker process's reader for this pickled model, with the words that it has seen."""
+    return Reader(pickle.loads(model))
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """``struct(lang_pred, score)`` of a text column; ``und`` with score 0 for a null text or one without letters."""
-    readers: list[Reader] = []
+    pickled = pickle.dumps(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        if not readers:
-            readers.append(Reader(model))
-        return pd.DataFrame(list(readers[0].read(texts.tolist())), columns=["lang_pred", "score"])
+        return pd.DataFrame(list(_reader(pickled).read(texts.tolist())), columns=["lang_pred", "score"])
 
-    return identify(text)
+    # Spark would read every text a second time for a filter on the result of a deterministic function.
+    return identify.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
