@@ -4,7 +4,8 @@ The network reads each lower-cased word's bytes in both directions and labels ev
 position with language probabilities; a document's probabilities pool those of all its
 positions. State does not cross white space, so a word's labels are worked out once
 and reused wherever the word occurs, and whole texts cost little more than splitting them.
-Training runs in numpy, by backpropagation through time, on a bounded sample.
+Training runs in numpy, by backpropagation through time: a first model learns the commonest
+words, then tasks carry it on over every word of the labelled documents and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.llm.storage import read_table
+from heldout.llm.storage import Run, read_table
 
 UNDETERMINED = "und"
 LONGEST = 32  # bytes read in one go; a longer word is read in several parts
@@ -82,6 +83,21 @@ class Direction:
         return [d_inputs, d_recurrent]
 
 
+class Adam:
+    """Changes weights in place by gradients, each scaled by its running moments."""
+
+    def __init__(self, weights: list[np.ndarray]):
+        self.weights, self.steps = weights, 0
+        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
+
+    def step(self, gradients: list[np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for w, g, (m, v) in zip(self.weights, gradients, self.moments):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            w -= rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-8)
+
+
 @dataclass
 class LanguageModel:
     """Weights of the network and the languages it tells apart, in order of its outputs."""
@@ -103,18 +119,25 @@ class LanguageModel:
         label, counts = np.repeat(np.searchsorted(languages, labels), sizes), np.repeat(counts, sizes)
         chance = counts / np.bincount(label, counts)[label]
         chance = np.cumsum(chance / chance.sum())
-        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights]
+        adam = Adam(model.weights)
         for step in range(1, steps + 1):
             picked = np.minimum(np.searchsorted(chance, rng.random(batch)), len(data) - 1)
             gradients = model._gradients(*to_matrix([data[i] for i in picked]), label[picked])
-            rate = 0.01 * (1 - step / (steps + 1)) + 0.0005
-            for w, g, (m, v) in zip(model.weights, gradients, moments):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+            adam.step(gradients, 0.01 * (1 - step / (steps + 1)) + 0.0005)
         return model
 
-    def _gradients(self, chars: np.ndarray, sizes: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
+    def learn(self, adam: Adam, words: list[str], labels: list[str], importance: np.ndarray, batch: int = 1024, rate: float = 0.001) -> None:
+        """Carry training on over all these words, each once."""
+        parts = [in_parts(w) for w in words]
+        data, sizes = [p for own in parts for p in own], [len(own) for own in parts]
+        label, importance = np.repeat(np.searchsorted(self.languages, labels), sizes), np.repeat(importance, sizes).astype(np.float32)
+        by_size = np.argsort([len(p) for p in data], kind="stable")
+        starts = range(0, len(data), batch)
+        for i in np.random.default_rng(len(data)).permutation(len(starts)):
+            some = by_size[starts[i] : starts[i] + batch]
+            adam.step(self._gradients(*to_matrix([data[j] for j in some]), label[some], importance[some]), rate)
+
+    def _gradients(self, chars: np.ndarray, sizes: np.ndarray, label: np.ndarray, importance: np.ndarray | None = None) -> list[np.ndarray]:
         ahead, back = Direction(*self.weights[:2]), Direction(*self.weights[2:4])
         mask = (np.arange(len(chars))[:, None] < sizes)[..., None]
         traces: tuple[list, list] = [], []
@@ -124,6 +147,8 @@ class LanguageModel:
         d_scores = np.exp(self._log_probabilities(states))
         d_scores[:, np.arange(len(label)), label] -= 1
         d_scores *= mask / d_scores.dtype.type(mask.sum())
+        if importance is not None:
+            d_scores *= importance[:, None]
         d_states = d_scores @ self.weights[4].T
         h = states.shape[2] // 2
         flat = d_scores.reshape(-1, d_scores.shape[2])
@@ -219,36 +244,48 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train_on_corpus(docs: DataFrame, docs_per_language: int = 400, words_per_language: int = 15_000) -> LanguageModel:
-    """Train on the labelled documents that are not held out.
+def train_on_corpus(docs: DataFrame, first_words: int = 15_000, words_per_task: int = 200_000) -> LanguageModel:
+    """Train on every word of all labelled documents that are not held out.
 
-    The sample is bounded: of each language the ``docs_per_language`` documents and, of those, the
-    ``words_per_language`` distinct words whose hashes are smallest. Whole texts are read. Without any
+    A first model learns about ``first_words`` of the commonest words of each language. From there each task goes
+    through its share of all distinct words, and the model is the average of what the tasks learned. Without any
     labelled document the model has no languages and finds every text undetermined.
     """
-    labelled = docs.select("doc_id", "lang").where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    # Of a common language only hashes up to a bound that leaves some eight times too many rows are ranked, in one task.
-    step = F.greatest(F.lit(1), F.floor(F.count("*") / (8 * docs_per_language)))
-    bound = labelled.groupBy("lang").agg((F.lit(-(2.0**63)) + F.lit(2.0**64) / step).alias("bound"))
-    few = labelled.join(F.broadcast(bound), "lang").where(F.xxhash64("doc_id").cast("double") <= F.col("bound"))
-    picked = (
-        few.withColumn("rank", F.expr("row_number() over (partition by lang order by xxhash64(doc_id), doc_id)"))
-        .where(F.col("rank") <= docs_per_language)
-        .select("doc_id", "lang")
-    )
-    words = (
-        docs.select("doc_id", "lang", "text")
-        .join(F.broadcast(picked), ["doc_id", "lang"], "left_semi")
-        .select(F.col("lang").alias("label"), F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-        .where("word <> ''")
-        .groupBy("label", "word")
-        .count()
-        .withColumn("rank", F.expr("row_number() over (partition by label order by xxhash64(word), word)"))
-        .where(F.col("rank") <= words_per_language)
-        .toPandas()
-        .sort_values(["label", "word"])
-    )
-    return LanguageModel.train(words["word"].tolist(), words["label"].tolist(), words["count"].to_numpy(float))
+    run = Run(docs.sparkSession, "language-model")
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    words = labelled.select(F.col("lang").alias("label"), F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word <> ''")
+    words = run.save(words.groupBy("label", "word").agg(F.count("*").alias("n")), "words")
+    # Words that occur equally often share what room the commoner ones leave.
+    equal = words.groupBy("label", "n").agg(F.count("*").alias("words"))
+    room = F.lit(first_words) - F.expr("sum(words) over (partition by label order by n desc)") + F.col("words")
+    equal = equal.withColumn("share", room / F.col("words")).where("share > 0")
+    first = words.join(F.broadcast(equal), ["label", "n"]).where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    first = first.select("label", "word", "n").toPandas().sort_values(["label", "word"])
+    model = LanguageModel.train(first["word"].tolist(), first["label"].tolist(), first["n"].to_numpy(float))
+    if len(model.languages) > 1:
+        model = learn_all_words(model, words, words_per_task)
+    run.drop("words")
+    return model
+
+
+def learn_all_words(model: LanguageModel, words: DataFrame, words_per_task: int) -> LanguageModel:
+    """Carry ``model`` on over all ``words (label, word, n)``; languages weigh alike, words by the logarithm of ``n``."""
+    totals = {r.label: (r.words, r.weight) for r in words.groupBy("label").agg(F.count("*").alias("words"), F.sum(F.log1p("n")).alias("weight")).collect()}
+    n_words = sum(n for n, _ in totals.values())
+    scale = {label: n_words / len(totals) / weight for label, (_, weight) in totals.items()}
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = LanguageModel(model.languages, [w.copy() for w in model.weights])
+        adam, n = Adam(own.weights), 0
+        for b in batches:
+            own.learn(adam, b["word"].tolist(), b["label"].tolist(), np.log1p(b["n"].to_numpy(float)) * b["label"].map(scale).to_numpy(float))
+            n += len(b)
+        if n:
+            yield pd.DataFrame({"n": [n], "weights": [pickle.dumps(own.weights)]})
+
+    dealt = words.repartition(n_words // words_per_task + 1, "word").sortWithinPartitions(F.xxhash64("word"), "word", "label")
+    learned = [(r.n / n_words, pickle.loads(r.weights)) for r in dealt.mapInPandas(learn, "n long, weights binary").collect()]
+    return LanguageModel(model.languages, [sum(share * w[i] for share, w in learned).astype(np.float32) for i in range(len(model.weights))])
 
 
 def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,3 +58,18 @@ def test_odd_rows_and_long_words(spark):
     assert [r.l.lang_pred for r in got if r.text and len(r.text) > 100] == ["de"]
     nothing = train_on_corpus(docs.limit(0))
     assert nothing.languages == [] and list(Reader(nothing).read(["text"])) == [("und", 0.0)]
+
+
+def test_every_labelled_document_teaches_the_model(spark):
+    hashed = spark.range(1500).where("crc32(cast(cast(id as string) as binary)) % 4 <> 2").orderBy(F.xxhash64("id"))
+    ids = [r.id for r in hashed.collect()]
+    unlike = {"en": "the cat", "de": "der hund"}
+    labels = {i: "en" if i % 2 else "de" for i in ids}
+
+    def weights(changed):
+        rows = [(i, "new" if i == changed else unlike[labels[i]], labels[i]) for i in ids]
+        return train_on_corpus(spark.createDataFrame(rows, "doc_id long, text string, lang string")).weights
+
+    before = weights(None)
+    for changed in (ids[0], ids[-1]):
+        assert any((a != b).any() for a, b in zip(before, weights(changed)))
