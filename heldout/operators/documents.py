@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from heldout.functions.alphabets import UNICODE_LETTERS, words_only_letters
 from heldout.functions.folds import fold_of
+from heldout.operators.counting import fold_sums
 from heldout.operators.estimation import estimated_bytes
 from heldout.workspace import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT, materialize, run_folder, spread_small_input
 
 # Maximal runs of characters other than space, tab, carriage return and line feed.
 TOKEN = "[^ \\t\\r\\n]+"
+# Text makes many times its size in trigrams, nearly all different. A task that counts those of so many bytes of
+# input, or sums one of as many parts, keeps them in memory.
+COUNTED_BYTES = 16 << 20
+# Sizes from here on are Spark's way of saying that it doesn't know.
+UNKNOWN_BYTES = 1 << 50
 
 
 def document_trigrams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,3 +93,28 @@ def folded_document_positions(
         F.lit(1).cast("bigint").alias("occurrences"),
         fold_of(seed, F.col("unit"), F.col("w1"), F.col("w2"), F.col("w3")).alias("fold"),
     )
+
+
+def counting_settings(docs: DataFrame) -> dict[str, str]:
+    """Spark settings under which tasks that count the trigrams of ``docs`` don't grow with the input, and so don't spill."""
+    conf = docs.sparkSession.conf
+    size = estimated_bytes(docs)
+    parts = 0 if size >= UNKNOWN_BYTES else size // COUNTED_BYTES
+    return {
+        "spark.sql.files.maxPartitionBytes": str(COUNTED_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(parts, int(conf.get("spark.sql.shuffle.partitions")))),
+    }
+
+
+def count_document_positions(folded: DataFrame) -> DataFrame:
+    """Fold counts per trigram, whose words travel through the shuffle as one string (words hold no spaces)."""
+    gram = F.concat_ws(" ", "w1", "w2", "w3").alias("gram")
+    counts = folded.select(gram, "fold", "occurrences").groupBy("gram").agg(*fold_sums(folded))
+    first_two = F.substring_index("gram", " ", 2)
+    return counts.select(
+        F.substring_index("gram", " ", 1).alias("w1"),
+        F.substring_index(first_two, " ", -1).alias("w2"),
+        F.substring_index("gram", " ", -1).alias("w3"),
+        "r0",
+        "r1",
+    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from heldout.operators import counting, documents
 from heldout.plans import build as plan
 from heldout.plans import jobs
-from heldout.workspace import run_folder
+from heldout.workspace import materialize, run_folder
 
 # Texts made up for the test: odd spacing, line breaks, punctuation, mixed scripts,
 # a repeated trigram, too-short and empty texts, and a missing text.
@@ -76,3 +78,18 @@ def test_documents_model_counts_equal_record_counts(spark):
     )
     expected = sorted(tuple(r) for r in counting.count_by_fold(folded).collect())
     assert sorted(tuple(r) for r in build.counts.collect()) == expected
+
+
+def test_counting_tasks_do_not_grow_with_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(documents, "COUNTED_BYTES", 1 << 12)
+    folder = run_folder(spark, "many-documents")
+    words = F.transform(F.sequence(F.lit(0), F.lit(40)), lambda i: F.translate((F.col("id") * 41 + i).cast("string"), "0123456789", "abcdefghij"))
+    made = spark.range(2000).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    docs = materialize(made.repartition(1), f"{folder}/documents")
+    parts, scan = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(parts, None), spark.conf.get(scan)
+    wanted = documents.counting_settings(docs)
+    assert int(wanted[parts]) > int(spark.conf.get("spark.sql.shuffle.partitions")) and wanted[scan] == str(1 << 12)
+    build = plan.build_documents_model(docs, f"{folder}/build")
+    assert (spark.conf.get(parts, None), spark.conf.get(scan)) == before
+    assert (build.counts.count(), build.n) == (2000 * 39, 2000 * 39)
